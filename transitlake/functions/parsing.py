@@ -17,6 +17,9 @@ _PAD = r"[\s\x00-\x1f\x7f]*"
 # An optionally signed decimal numeral: sign, integer digits, optional fraction.
 NUMERAL_PATTERN = rf"^{_PAD}([+-]?)([0-9]*)(\.[0-9]*)?{_PAD}$"
 
+# A plain or exponent-notation decimal number in ASCII digits.
+DECIMAL_PATTERN = rf"^{_PAD}[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?{_PAD}$"
+
 # Exactly eight digits, read as yyyyMMdd.
 COMPACT_DATE_PATTERN = r"^[0-9]{8}$"
 
@@ -60,12 +63,14 @@ def coordinate(c: Column | str) -> Column:
     The value is rounded half away from zero; text that is not a number, or a
     rounded magnitude of 1000 or more, gives NULL.
     """
-    return _as_column(c).try_cast("decimal(9,6)")
+    c = _as_column(c)
+    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("decimal(9,6)"))
 
 
 def raw_decimal(c: Column | str) -> Column:
     """Text to decimal(38,18) for the raw tables; NULL when not a number."""
-    return _as_column(c).try_cast("decimal(38,18)")
+    c = _as_column(c)
+    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("decimal(38,18)"))
 
 
 def compact_date(c: Column | str) -> Column:

@@ -58,8 +58,30 @@ RAW_TABLES = ("stop_times", "trips", "routes", "stops")
 """The four tables of the raw load, in load order."""
 
 
+_SIMPLE_TYPES = {
+    "string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(), "smallint": T.ShortType(),
+    "double": T.DoubleType(), "date": T.DateType(), "timestamp": T.TimestampType(), "boolean": T.BooleanType(),
+}
+
+
+def _type(name: str) -> T.DataType:
+    name = name.strip().lower()
+    if name.startswith("decimal("):
+        precision, scale = name[len("decimal("):-1].split(",")
+        return T.DecimalType(int(precision), int(scale))
+    return _SIMPLE_TYPES[name]
+
+
 def _struct(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+    """Schema of a flat ``name type, ...`` list; every field nullable.
+
+    Parsed here rather than by Spark so that importing needs no session.
+    """
+    fields = []
+    for part in ddl.replace("decimal(9,6)", "decimal(9;6)").replace("decimal(38,18)", "decimal(38;18)").split(","):
+        name, typ = part.strip().split(None, 1)
+        fields.append(T.StructField(name, _type(typ.replace(";", ",")), True))
+    return T.StructType(fields)
 
 
 CURATED_SCHEMAS: dict[str, T.StructType] = {
