@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from transitlake.operators import timetable
+from transitlake.plans import reports
 from transitlake.plans.reports import curated
 
 REPORT_VIEWS = (
@@ -61,3 +62,21 @@ def sql_views(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Register the views over every landed feed and report their row counts."""
     names = register_views(curated(spark, landing_dir))
     return view_row_counts(spark, names)
+
+
+def _view_counts_sql() -> str:
+    r = reports
+    bodies = {
+        "routes": r.CLEAN_ROUTES_SQL, "trips": r.CLEAN_TRIPS_SQL, "stops": r.CLEAN_STOPS_SQL,
+        "stop_times": r.CLEAN_STOP_TIMES_SQL, "calendar": r.CLEAN_CALENDAR_SQL, "transfers": r.CLEAN_TRANSFERS_SQL,
+        "consolidated_timetable": r.CONSOLIDATED_TIMETABLE_SQL, "trips_per_line": r.TRIPS_PER_LINE_SQL,
+        "hourly_stop_frequency": r.HOURLY_STOP_FREQUENCY_SQL, "busiest_stops_by_mode": r.BUSIEST_STOPS_BY_MODE_SQL,
+        "stop_geo_coverage": r.STOP_GEO_COVERAGE_SQL,
+    }
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS view_name, (SELECT COUNT(*) FROM ({sql}) q) AS row_count" for name, sql in bodies.items()
+    )
+
+
+# Row counts of every view, written in plain SQL over the landed tables.
+SQL_VIEWS_SQL = _view_counts_sql()

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitlake.schemas import FEED_DATE
+from transitlake.schemas import FEED_COLUMNS, FEED_DATE
 
 
 def file_counts(df: DataFrame, table: str) -> DataFrame:
@@ -29,3 +29,15 @@ def file_counts(df: DataFrame, table: str) -> DataFrame:
 def ingest_audit(feeds: dict[str, DataFrame]) -> DataFrame:
     """One row per (table, feed date) present: rows read and columns read."""
     return reduce(DataFrame.unionByName, [file_counts(df, t) for t, df in feeds.items()])
+
+
+def _audit_sql() -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, feed_date, COUNT(*) AS rows_read, CAST({len(cols)} AS INTEGER) AS columns_read "
+        f"FROM {t} GROUP BY feed_date"
+        for t, cols in FEED_COLUMNS.items()
+    )
+
+
+# Reference SQL of the audit over the landed tables (one view per feed file).
+INGEST_AUDIT_SQL = _audit_sql()
