@@ -15,10 +15,9 @@ DIRECTION_LABELS = {1: "ALLER", 0: "RETOUR"}
 
 
 def _label(code: Column, labels: dict[int, str]) -> Column:
-    expr = None
-    for value, text in labels.items():
-        expr = F.when(code == value, text) if expr is None else expr.when(code == value, text)
-    return expr.otherwise("")
+    # One map lookup, so the code is parsed once per row whatever the number of labels.
+    table = F.create_map(*[F.lit(x) for kv in labels.items() for x in kv])
+    return F.coalesce(F.try_element_at(table, code), F.lit(""))
 
 
 def route_type_label(c: Column | str) -> Column:

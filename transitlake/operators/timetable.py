@@ -85,7 +85,9 @@ def consolidated_timetable(
     calls = _on_date(stop_times, day).select(
         "trip_id", "stop_id", "arrival_time", "departure_time", "stop_sequence", D
     )
-    with_calls = with_trips.join(calls, ["trip_id", D], "left")
+    # In this left join only the fact side could be a broadcast build side, and
+    # its size has no bound: pin a sort-merge join so it is never broadcast.
+    with_calls = with_trips.join(calls.hint("merge"), ["trip_id", D], "left")
     names = _on_date(stops, day).select("stop_id", "stop_name", D)
     # The preserved side holds the hot stop; AQE splits skewed partitions of a
     # left join's preserved side, or broadcasts the stop list when it is small.
