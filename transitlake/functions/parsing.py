@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Surrounding characters ignored by number parsing: blanks and control characters.
-_PAD = r"[\s\x00-\x1f\x7f]*"
+# Surrounding characters ignored by number parsing: whitespace and control
+# characters, the same set Spark's own text-to-number cast trims.
+_PAD = r"[\p{javaWhitespace}\x00-\x1f\x7f-\x9f]*"
 
 # An optionally signed decimal numeral: sign, integer digits, optional fraction.
 NUMERAL_PATTERN = rf"^{_PAD}([+-]?)([0-9]*)(\.[0-9]*)?{_PAD}$"
 
 # A plain or exponent-notation decimal number in ASCII digits.
-DECIMAL_PATTERN = rf"^{_PAD}[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?{_PAD}$"
+DECIMAL_PATTERN = rf"^{_PAD}([+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?){_PAD}$"
 
 # Exactly eight digits, read as yyyyMMdd.
 COMPACT_DATE_PATTERN = r"^[0-9]{8}$"
@@ -56,6 +57,11 @@ def lenient_smallint(c: Column | str) -> Column:
     return lenient_integer(c, "smallint")
 
 
+def _decimal(c: Column | str, type_name: str) -> Column:
+    c = _as_column(c)
+    return F.when(c.rlike(DECIMAL_PATTERN), F.regexp_extract(c, DECIMAL_PATTERN, 1).try_cast(type_name))
+
+
 def coordinate(c: Column | str) -> Column:
     """Text to a six-decimal coordinate, decimal(9,6).
 
@@ -63,14 +69,12 @@ def coordinate(c: Column | str) -> Column:
     The value is rounded half away from zero; text that is not a number, or a
     rounded magnitude of 1000 or more, gives NULL.
     """
-    c = _as_column(c)
-    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("decimal(9,6)"))
+    return _decimal(c, "decimal(9,6)")
 
 
 def raw_decimal(c: Column | str) -> Column:
     """Text to decimal(38,18) for the raw tables; NULL when not a number."""
-    c = _as_column(c)
-    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("decimal(38,18)"))
+    return _decimal(c, "decimal(38,18)")
 
 
 def compact_date(c: Column | str) -> Column:
