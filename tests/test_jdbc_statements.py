@@ -14,7 +14,7 @@ def test_copy_names_every_column():
 
 
 def test_raw_ddl_follows_the_raw_schema():
-    sql = create_raw_table_sql("raw.stops")
+    sql = create_raw_table_sql("stops", "raw.stops")
     assert sql.startswith('CREATE TABLE raw.stops ("stop_id" VARCHAR(200), "stop_code" VARCHAR(200)')
     assert '"stop_desc" TEXT' in sql and '"stop_lon" NUMERIC(38,18)' in sql
     assert '"location_type" SMALLINT' in sql and sql.endswith('"ingest_date" DATE)')

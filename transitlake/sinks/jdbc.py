@@ -52,14 +52,14 @@ def copy_staged_sql(table: str, staging: str, columns: list[str], q: str = '"')
     return f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging}"
 
 
-def create_raw_table_sql(table: str, text_type: str = "TEXT", q: str = '"') -> str:
-    """``CREATE TABLE`` of a raw table by the raw schema, plus the load-date column."""
+def create_raw_table_sql(raw_table: str, name: str | None = None, text_type: str = "TEXT", q: str = '"') -> str:
+    """``CREATE TABLE`` of raw table ``raw_table`` (named ``name``) by the raw schema, plus the load date."""
     cols = [
         f"{quote(c, q)} {text_type if k == 'text' else RAW_SQL_TYPES[k]}"
-        for c, k in RAW_COLUMN_KINDS[table].items()
+        for c, k in RAW_COLUMN_KINDS[raw_table].items()
     ]
     cols.append(f"{quote(LOAD_DATE, q)} DATE")
-    return f"CREATE TABLE {table} ({', '.join(cols)})"
+    return f"CREATE TABLE {name or raw_table} ({', '.join(cols)})"
 
 
 def create_date_index_sql(table: str, q: str = '"') -> str:
@@ -100,7 +100,7 @@ def reset_raw_tables(
                     _execute(conn, f"DROP TABLE {name}")
                 except Exception:  # the table may not exist yet
                     pass
-            _execute(conn, create_raw_table_sql(name, text_type, q))
+            _execute(conn, create_raw_table_sql(t, name, text_type, q))
             _execute(conn, create_date_index_sql(name, q))
     finally:
         conn.close()
