@@ -11,4 +11,4 @@ Every function takes DataFrames (or a SparkSession plus paths) and returns
 DataFrames; importing the package starts nothing.
 """
 
-__all__ = ["functions", "operators", "sources", "plans", "sinks", "streaming", "jobs"]
+__all__ = ["functions", "operators", "plans", "schemas", "sinks", "sources", "streaming"]
