@@ -132,25 +132,20 @@ def single_line_timetable(
     return tt.orderBy(F.col("trip_id").asc_nulls_first(), F.col("stop_sequence").asc_nulls_first())
 
 
-def _line_trips(routes: DataFrame, trips: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(line groups, trips of each line) for the trip counts.
+def _line_trips(routes: DataFrame, trips: DataFrame) -> DataFrame:
+    """(line keys, trip_id) rows for the trip counts: each matching trip, plus one NULL trip per route row.
 
     The distinct trip ids of a line in the consolidated timetable are exactly
     those of the trips rows matching its routes: the later left joins never
-    remove a trip, so the counts need neither calendar nor stop_times.
+    remove a trip, so the counts need neither calendar nor stop_times.  The
+    NULL rows make every line appear, and distinct counts ignore them, so a
+    line without trips counts 0 without a second join.
     """
     keys = [D, "route_type", "route_short_name"]
     r = routes.select("route_id", *keys)
-    groups = r.select(*keys).distinct()
-    line_trips = trips.select("route_id", "trip_id", D).join(r, ["route_id", D], "inner")
-    return groups, line_trips.select(*keys, "trip_id")
-
-
-def _with_zero(groups: DataFrame, counts: DataFrame) -> DataFrame:
-    keys = [D, "route_type", "route_short_name"]
-    return groups.join(counts, keys, "left").select(
-        *keys, F.coalesce(F.col("trip_count"), F.lit(0)).cast("long").alias("trip_count")
-    )
+    matched = trips.select("route_id", "trip_id", D).join(r, ["route_id", D], "inner").select(*keys, "trip_id")
+    lines = r.select(*keys, F.lit(None).cast("string").alias("trip_id"))
+    return matched.unionByName(lines)
 
 
 def trips_per_line(routes: DataFrame, trips: DataFrame) -> DataFrame:
@@ -159,11 +154,10 @@ def trips_per_line(routes: DataFrame, trips: DataFrame) -> DataFrame:
     Lines sharing a mode and short name merge, even across operators; a line
     without trips counts 0.
     """
-    groups, line_trips = _line_trips(routes, trips)
-    counts = line_trips.groupBy(D, "route_type", "route_short_name").agg(
-        F.count_distinct("trip_id").alias("trip_count")
+    counts = _line_trips(routes, trips).groupBy(D, "route_type", "route_short_name").agg(
+        F.count_distinct("trip_id").cast("long").alias("trip_count")
     )
-    return _with_zero(groups, counts).orderBy(F.desc("trip_count"))
+    return counts.orderBy(F.desc("trip_count"))
 
 
 def trips_per_line_from_timetable(timetable: DataFrame) -> DataFrame:
@@ -187,11 +181,9 @@ def approx_distinct(c: Column | str, lg_k: int = SKETCH_LG_K) -> Column:
 
 def approx_trips_per_line(routes: DataFrame, trips: DataFrame) -> DataFrame:
     """:func:`trips_per_line` with a sketch-based distinct count (not ordered)."""
-    groups, line_trips = _line_trips(routes, trips)
-    counts = line_trips.groupBy(D, "route_type", "route_short_name").agg(
-        approx_distinct("trip_id").alias("trip_count")
+    return _line_trips(routes, trips).groupBy(D, "route_type", "route_short_name").agg(
+        F.coalesce(approx_distinct("trip_id"), F.lit(0)).cast("long").alias("trip_count")
     )
-    return _with_zero(groups, counts)
 
 
 def latest_snapshot(routes: DataFrame, trips: DataFrame) -> DataFrame:
