@@ -12,6 +12,7 @@ from transitlake.sources.csv import UnknownFeedFileError, scan_dated_files
 
 
 def test_dated_files_are_combined_by_header_name(spark, scratch):
+    # Made-up stop rows: a quoted comma, doubled quotes, a line break and spaces inside values.
     with open(f"{scratch}/stops_20260302.txt", "w", encoding="utf-8") as fh:
         fh.write('stop_id,stop_name\nS1,"Gare, ""Nord""\nquai 2"\n')
     with open(f"{scratch}/stops_20260309.txt", "w", encoding="utf-8") as fh:
@@ -36,6 +37,7 @@ def test_zip_scan_reports_members_and_corrupt_archives(spark, scratch):
         for name, text in FILES.items():
             zf.writestr(name, text)
         zf.writestr("shapes.txt", "shape_id\nX\n")
+    # A made-up corrupt archive and a stray text file next to a valid feed.
     with open(f"{landing}/broken.zip", "wb") as fh:
         fh.write(b"not a zip")
     with open(f"{landing}/notes.txt", "w") as fh:
