@@ -6,7 +6,8 @@ share of the rows that task becomes the bottleneck.  Here the rows are instead
 range-partitioned on (g, o), so a large group is spread over many tasks in
 order; each task numbers its own rows, and a small table of per-task spans
 (at most one row per task and group) supplies the offset of each task's first
-row within its group.
+row within its group.  The numbered rows are checkpointed to the session's
+checkpoint directory, which must be set on a cluster.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from transitlake.plans.workspace import checkpoint_root
+
 
 def number_within_groups(
     df: DataFrame,
@@ -30,14 +33,20 @@ def number_within_groups(
     cast to long.  Rows with equal sort keys get distinct numbers in an
     unspecified order, as with ``row_number``.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
+    # Task ids and positions are computed once and checkpointed: both uses
+    # below must see the same values, and a recomputed range shuffle could
+    # sample different boundaries.  The checkpoint also cuts the lineage.
+    checkpoint_root(spark)
     local = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         # Consecutive ids within a task, in the sorted order.
         .withColumn("_pos", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     spans = local.groupBy("_part", *group_cols).agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_rows")
