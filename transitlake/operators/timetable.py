@@ -85,26 +85,36 @@ def consolidated_timetable(
     calls = _on_date(stop_times, day).select(
         "trip_id", "stop_id", "arrival_time", "departure_time", "stop_sequence", D
     )
-    # In this left join only the fact side could be a broadcast build side, and
-    # its size has no bound: pin a sort-merge join so it is never broadcast.
-    with_calls = with_trips.join(calls.hint("merge"), ["trip_id", D], "left")
+    # Trips with calls: an inner join, whose skewed partitions AQE can split on
+    # either side; it is pinned to sort-merge because only the fact side's size
+    # is unbounded and it must never become a broadcast build side.  Trips
+    # without calls: an anti-join against the distinct call keys, which
+    # map-side aggregation shrinks to one row per trip and task.
+    with_calls = calls.hint("merge").join(with_trips, ["trip_id", D], "inner")
+    call_trips = calls.select("trip_id", D).distinct()
+    no_calls = with_trips.join(call_trips, ["trip_id", D], "left_anti")
+
     names = _on_date(stops, day).select("stop_id", "stop_name", D)
     # The preserved side holds the hot stop; AQE splits skewed partitions of a
     # left join's preserved side, or broadcasts the stop list when it is small.
     with_names = with_calls.join(names, ["stop_id", D], "left")
 
+    def nulls(cols: list[tuple[str, str]]) -> list[Column]:
+        return [F.lit(None).cast(typ).alias(c) for c, typ in cols]
+
+    call_cols = [("stop_id", "string"), ("arrival_time", "string"), ("departure_time", "string"),
+                 ("stop_sequence", "int"), ("stop_name", "string")]
     rows = with_names.select(*TIMETABLE_COLUMNS, "_weight")
-    lone = without_trips.select(
+    trips_alone = no_calls.select(
+        "route_id", "agency_name", "route_short_name", "route_type", "trip_id", "trip_headsign",
+        *nulls(call_cols), D, "_weight",
+    ).select(*TIMETABLE_COLUMNS, "_weight")
+    lines_alone = without_trips.select(
         "route_id", "agency_name", "route_short_name", "route_type",
-        *[F.lit(None).cast(typ).alias(c) for c, typ in [
-            ("trip_id", "string"), ("trip_headsign", "string"), ("stop_id", "string"),
-            ("arrival_time", "string"), ("departure_time", "string"), ("stop_sequence", "int"),
-            ("stop_name", "string"),
-        ]],
-        D,
-        F.lit(1).alias("_weight"),
-    )
-    both = rows.unionByName(lone)
+        *nulls([("trip_id", "string"), ("trip_headsign", "string")] + call_cols),
+        D, F.lit(1).alias("_weight"),
+    ).select(*TIMETABLE_COLUMNS, "_weight")
+    both = rows.unionByName(trips_alone).unionByName(lines_alone)
     return both.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_weight")))).select(
         *TIMETABLE_COLUMNS
     )
