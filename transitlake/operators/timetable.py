@@ -8,12 +8,15 @@ spaces matter.
 The plans are shaped for feeds where one stop or one line carries a large
 share of all calls:
 
-* the fact table (stop_times) is aggregated *before* it meets ``stops``, so the
-  hot stop is collapsed by map-side partial aggregation instead of landing in
-  one join task;
-* a left join whose preserved side is small but whose other side is skewed
-  (routes to trips) is split into an inner join plus an anti-join against the
-  distinct join keys, both of which Spark can split or broadcast;
+* where only counts are needed, the fact table (stop_times) is aggregated
+  *before* it meets ``stops``, so the hot stop is collapsed by map-side
+  partial aggregation instead of landing in one join task;
+* Spark splits skewed partitions only on the preserved side of a left join, so
+  a left join whose other side may hold a hot key (routes to trips, trips to
+  calls) is written as an inner join plus an anti-join against the distinct
+  join keys of that side, both of which Spark can split or broadcast;
+* the one join where only the fact table could be a broadcast build side is
+  pinned to sort-merge, since its size has no bound;
 * row fan-out that adds no columns (repeated calendar rows) travels as a
   weight and is expanded only at the end.
 """
