@@ -88,20 +88,21 @@ def consolidated_timetable(
     calls = _on_date(stop_times, day).select(
         "trip_id", "stop_id", "arrival_time", "departure_time", "stop_sequence", D
     )
+    names = _on_date(stops, day).select("stop_id", "stop_name", D)
+    # Stop names go onto the narrow call rows first, so a shuffle on the stop
+    # (when the stop list is too large to broadcast) moves calls, not joined
+    # timetable rows.  The calls are the preserved side and hold the hot stop:
+    # AQE splits skewed partitions of a left join's preserved side.
+    named_calls = calls.join(names, ["stop_id", D], "left")
     # Trips with calls: an inner join, whose skewed partitions AQE can split on
     # either side; it is pinned to sort-merge because only the fact side's size
     # is unbounded and it must never become a broadcast build side.  Trips
     # without calls: an anti-join against the distinct call keys, which
     # map-side aggregation shrinks to one row per trip and task.
-    with_calls = calls.hint("merge").join(with_trips, ["trip_id", D], "inner")
+    with_names = named_calls.hint("merge").join(with_trips, ["trip_id", D], "inner")
     call_trips = calls.select("trip_id", D).distinct()
     no_calls = with_trips.join(call_trips, ["trip_id", D], "left_anti")
 
-    names = _on_date(stops, day).select("stop_id", "stop_name", D)
-    # The preserved side holds the hot stop; AQE splits skewed partitions of a
-    # left join's preserved side, or broadcasts the stop list when it is small.
-    with_names = with_calls.join(names, ["stop_id", D], "left")
-
     def nulls(cols: list[tuple[str, str]]) -> list[Column]:
         return [F.lit(None).cast(typ).alias(c) for c, typ in cols]
 
