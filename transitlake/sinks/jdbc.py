@@ -135,24 +135,36 @@ def replace_jdbc_snapshot(
     rows = int(counted.get["rows"])
     conn = _connect(spark, url, props)
     try:
-        q = conn.getMetaData().getIdentifierQuoteString().strip() or '"'
-        conn.setAutoCommit(False)
+        sql_date = spark.sparkContext._jvm.java.sql.Date.valueOf(day.isoformat())
+        swap_staged(conn, table, staging, df.columns, sql_date, date_column)
+    finally:
+        conn.close()
+    return rows
+
+
+def swap_staged(conn, table: str, staging: str, columns: list[str], sql_date, date_column: str = LOAD_DATE) -> None:
+    """On an open JDBC connection: delete one date from ``table`` and copy ``staging`` in, in one transaction.
+
+    Any failure rolls the transaction back, so the old rows of the date stay.
+    The staging table is dropped either way.
+    """
+    q = conn.getMetaData().getIdentifierQuoteString().strip() or '"'
+    conn.setAutoCommit(False)
+    try:
+        delete = conn.prepareStatement(delete_date_sql(table, date_column, q))
         try:
-            delete = conn.prepareStatement(delete_date_sql(table, date_column, q))
-            delete.setDate(1, spark.sparkContext._jvm.java.sql.Date.valueOf(day.isoformat()))
+            delete.setDate(1, sql_date)
             delete.executeUpdate()
-            delete.close()
-            _execute(conn, copy_staged_sql(table, staging, df.columns, q))
-            conn.commit()
-        except Exception:
-            conn.rollback()
-            raise
         finally:
-            conn.setAutoCommit(True)
-            _execute(conn, f"DROP TABLE {staging}")
+            delete.close()
+        _execute(conn, copy_staged_sql(table, staging, columns, q))
+        conn.commit()
+    except Exception:
+        conn.rollback()
+        raise
     finally:
-        conn.close()
-    return rows
+        conn.setAutoCommit(True)
+        _execute(conn, f"DROP TABLE {staging}")
 
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
