@@ -31,3 +31,9 @@ def test_numbers_are_dense_per_group_even_with_ties(spark):
         by_group.setdefault(r.g, []).append(r.n)
     assert sorted(by_group["x"]) == list(range(1, 51))
     assert sorted(by_group["y"]) == [1, 2, 3]
+
+
+def test_empty_input_gives_no_rows(spark):
+    df = spark.createDataFrame([], "g string, v int")
+    got = number_within_groups(df, ["g"], [F.desc("v")], "n", partitions=3)
+    assert got.columns == ["g", "v", "n"] and got.count() == 0
