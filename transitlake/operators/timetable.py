@@ -17,8 +17,8 @@ share of all calls:
   join keys of that side, both of which Spark can split or broadcast;
 * the one join where only the fact table could be a broadcast build side is
   pinned to sort-merge, since its size has no bound;
-* row fan-out that adds no columns (repeated calendar rows) travels as a
-  weight and is expanded only at the end.
+* repeated calendar rows, which add no column, are joined on the small trip
+  side, so their fan-out needs no extra pass.
 """
 
 from __future__ import annotations
@@ -75,15 +75,10 @@ def consolidated_timetable(
     trip_routes = t.select("route_id", D).distinct()
     without_trips = r.join(trip_routes, ["route_id", D], "left_anti")
 
-    # Calendar rows add no column: carry their count as a weight.
-    cal = (
-        _on_date(calendar, day)
-        .groupBy("service_id", D)
-        .agg(F.count(F.lit(1)).alias("_calendar_rows"))
-    )
-    with_trips = with_trips.join(cal, ["service_id", D], "left").withColumn(
-        "_weight", F.coalesce(F.col("_calendar_rows"), F.lit(1))
-    )
+    # Calendar rows add no column but repeat their trips; joining them on the
+    # trip side (a small table) gives every later row its multiplicity.
+    cal = _on_date(calendar, day).select("service_id", D)
+    with_trips = with_trips.join(cal, ["service_id", D], "left")
 
     calls = _on_date(stop_times, day).select(
         "trip_id", "stop_id", "arrival_time", "departure_time", "stop_sequence", D
@@ -108,20 +103,16 @@ def consolidated_timetable(
 
     call_cols = [("stop_id", "string"), ("arrival_time", "string"), ("departure_time", "string"),
                  ("stop_sequence", "int"), ("stop_name", "string")]
-    rows = with_names.select(*TIMETABLE_COLUMNS, "_weight")
+    rows = with_names.select(*TIMETABLE_COLUMNS)
     trips_alone = no_calls.select(
         "route_id", "agency_name", "route_short_name", "route_type", "trip_id", "trip_headsign",
-        *nulls(call_cols), D, "_weight",
-    ).select(*TIMETABLE_COLUMNS, "_weight")
+        *nulls(call_cols), D,
+    ).select(*TIMETABLE_COLUMNS)
     lines_alone = without_trips.select(
         "route_id", "agency_name", "route_short_name", "route_type",
-        *nulls([("trip_id", "string"), ("trip_headsign", "string")] + call_cols),
-        D, F.lit(1).alias("_weight"),
-    ).select(*TIMETABLE_COLUMNS, "_weight")
-    both = rows.unionByName(trips_alone).unionByName(lines_alone)
-    return both.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_weight")))).select(
-        *TIMETABLE_COLUMNS
-    )
+        *nulls([("trip_id", "string"), ("trip_headsign", "string")] + call_cols), D,
+    ).select(*TIMETABLE_COLUMNS)
+    return rows.unionByName(trips_alone).unionByName(lines_alone)
 
 
 def dated_timetable(
