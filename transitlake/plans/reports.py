@@ -36,58 +36,71 @@ def _timetable_inputs(c: dict[str, DataFrame]) -> tuple[DataFrame, ...]:
 # Cleaning -----------------------------------------------------------------
 
 def clean_routes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Lines of every feed with operator name and mode label; rows without an id dropped."""
     return curate.clean_routes(read_landed(spark, feed_dir, "routes"), read_landed(spark, feed_dir, "agency"))
 
 
 def clean_trips(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Trips of every feed with a direction label; only a NULL trip id is dropped."""
     return curate.clean_trips(read_landed(spark, feed_dir, "trips"))
 
 
 def clean_stops(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Stops of every feed with coordinates read to six decimals; rows without an id dropped."""
     return curate.clean_stops(read_landed(spark, feed_dir, "stops"))
 
 
 def clean_stops_double(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """As :func:`clean_stops`, with coordinates stored as double."""
     return curate.clean_stops_double(read_landed(spark, feed_dir, "stops"))
 
 
 def clean_stop_times(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Calls of every feed with a parsed stop sequence; times stay text, no row dropped."""
     return curate.clean_stop_times(read_landed(spark, feed_dir, "stop_times"))
 
 
 def clean_calendar(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Service patterns of every feed with integer day flags and parsed dates; no row dropped."""
     return curate.clean_calendar(read_landed(spark, feed_dir, "calendar"))
 
 
 def clean_transfers(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Transfers of every feed with integer type and minimum time; no row dropped."""
     return curate.clean_transfers(read_landed(spark, feed_dir, "transfers"))
 
 
 # Raw typing ---------------------------------------------------------------
 
 def raw_stop_times(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """stop_times typed by the raw schema, for the feed dates a VARCHAR(200) table accepts."""
     return raw.raw_table(read_landed(spark, feed_dir, "stop_times"), "stop_times")
 
 
 def raw_trips(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """trips typed by the raw schema, for the feed dates a VARCHAR(200) table accepts."""
     return raw.raw_table(read_landed(spark, feed_dir, "trips"), "trips")
 
 
 def raw_routes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """routes typed by the raw schema, for the feed dates a VARCHAR(200) table accepts."""
     return raw.raw_table(read_landed(spark, feed_dir, "routes"), "routes")
 
 
 def raw_stops(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """stops typed by the raw schema, for the feed dates a VARCHAR(200) table accepts."""
     return raw.raw_table(read_landed(spark, feed_dir, "stops"), "stops")
 
 
 # Timetable reports --------------------------------------------------------
 
 def consolidated_timetable(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """One row per line, trip and call with the stop name, over every feed."""
     return timetable.consolidated_timetable(*_timetable_inputs(curated(spark, feed_dir)))
 
 
 def dated_timetable(spark: SparkSession, feed_dir: str, day: dt.date = SAMPLE_DAY) -> DataFrame:
+    """The consolidated timetable of one load date, by mode, trip and stop sequence."""
     return timetable.dated_timetable(*_timetable_inputs(curated(spark, feed_dir)), day=day)
 
 
@@ -95,6 +108,7 @@ def single_line_timetable(
     spark: SparkSession, feed_dir: str, day: dt.date = SAMPLE_DAY,
     route_type: str = SAMPLE_MODE, route_short_name: str = SAMPLE_LINE,
 ) -> DataFrame:
+    """The timetable of one line on one load date, trip by trip in stop order."""
     return timetable.single_line_timetable(
         *_timetable_inputs(curated(spark, feed_dir)), day=day, route_type=route_type,
         route_short_name=route_short_name,
@@ -102,16 +116,19 @@ def single_line_timetable(
 
 
 def trips_per_line(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Distinct trips per load date, mode and short name, largest first."""
     c = curated(spark, feed_dir)
     return timetable.trips_per_line(c["routes"], c["trips"])
 
 
 def approx_trips_per_line(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Trips per line with a sketch-based distinct count."""
     c = curated(spark, feed_dir)
     return timetable.approx_trips_per_line(c["routes"], c["trips"])
 
 
 def latest_snapshot(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Trips per line for the newest load date only."""
     c = curated(spark, feed_dir)
     return timetable.latest_snapshot(c["routes"], c["trips"])
 
@@ -119,35 +136,42 @@ def latest_snapshot(spark: SparkSession, feed_dir: str) -> DataFrame:
 def single_line(
     spark: SparkSession, feed_dir: str, route_type: str = SAMPLE_MODE, route_short_name: str = SAMPLE_LINE
 ) -> DataFrame:
+    """Trips per load date for one line, chosen by mode label and short name."""
     c = curated(spark, feed_dir)
     return timetable.single_line(c["routes"], c["trips"], route_type, route_short_name)
 
 
 def hourly_stop_frequency(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Distinct trips calling at each stop per arrival-hour bucket and load date."""
     c = curated(spark, feed_dir)
     return timetable.hourly_stop_frequency(c["stops"], c["stop_times"])
 
 
 def approx_hourly_stop_frequency(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Hourly stop frequency with a sketch-based distinct count."""
     c = curated(spark, feed_dir)
     return timetable.approx_hourly_stop_frequency(c["stops"], c["stop_times"])
 
 
 def busiest_stops_by_mode(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Calls per mode and stop for each load date, numbered busiest first."""
     c = curated(spark, feed_dir)
     return timetable.busiest_stops_by_mode(c["stop_times"], c["trips"], c["routes"], c["stops"])
 
 
 def busiest_stops_top10(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The ten busiest stops of each mode for each load date."""
     c = curated(spark, feed_dir)
     return timetable.busiest_stops_top(c["stop_times"], c["trips"], c["routes"], c["stops"], k=10)
 
 
 def stop_geo_coverage(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Stops with both coordinates, as WKT and GeoJSON points."""
     return timetable.stop_geo_coverage(curate.clean_stops(read_landed(spark, feed_dir, "stops")))
 
 
 def table_preview(spark: SparkSession, feed_dir: str, table: str = "stop_times", n: int = 500) -> DataFrame:
+    """Any ``n`` rows of one curated table, for a quick look."""
     return timetable.table_preview(curated(spark, feed_dir)[table], n)
 
 
