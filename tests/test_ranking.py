@@ -2,6 +2,8 @@
 
 import random
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -37,3 +39,16 @@ def test_empty_input_gives_no_rows(spark):
     df = spark.createDataFrame([], "g string, v int")
     got = number_within_groups(df, ["g"], [F.desc("v")], "n", partitions=3)
     assert got.columns == ["g", "v", "n"] and got.count() == 0
+
+
+@settings(max_examples=5, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 5)), min_size=1, max_size=60),
+    st.integers(1, 9),
+)
+def test_generated_inputs_number_like_row_number(spark, rows, parts):
+    df = spark.createDataFrame([(g, v, i) for i, (g, v) in enumerate(rows)], "g string, v int, k int")
+    order = [F.desc("v"), F.asc("k")]
+    ours = number_within_groups(df, ["g"], order, "n", partitions=parts)
+    ref = df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy(*order)).cast("long"))
+    assert sorted(map(tuple, ours.collect()), key=str) == sorted(map(tuple, ref.collect()), key=str)
