@@ -26,7 +26,7 @@ from transitlake.llm.text_arrays import SPACES, buffers, in_slices, ranges, run_
 #: Special tokens, and wide white space before a space: texts with these stay whole.
 UNCUT = r"<\||[\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}] "
 #: Pieces remembered by one Python worker, in two generations of half as many.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 
 CODES = np.arange(256)
 LETTER = ((CODES | 32) >= 97) & ((CODES | 32) <= 122) & (CODES < 128)
@@ -69,7 +69,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For slices of ``texts`` in order: all their ids, and where each text's begin and end."""
-        for _, part in in_slices(texts, 1 << 23):
+        for _, part in in_slices(texts, 1 << 21):
             data, places = buffers(part)
             cuts = np.zeros(len(data) + 1, bool)
             before, here = data[:-1], data[1:]
