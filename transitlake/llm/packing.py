@@ -185,10 +185,13 @@ def sequences(packed: DataFrame) -> DataFrame:
     return joined.select("sequence_id", F.expr("aggregate(parts, X'', (a, p) -> concat(a, p.ids))").alias("ids"))
 
 
-def packed_documents(spark: SparkSession, folder: str, documents: DataFrame | None = None) -> DataFrame:
-    """Every document's place in training sequences of 4096 tokens, with a checksum of its ids."""
-    if documents is None:
-        documents = spark.read.parquet(f"{folder}/documents.parquet")
-    pieces = token_pieces(documents, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", 4096, end=1)
-    packed = pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), 4096)
+def place_documents(documents: DataFrame, capacity: int = 4096) -> DataFrame:
+    """Every document's place in training sequences, with a checksum of its ids."""
+    pieces = token_pieces(documents, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", capacity, end=1)
+    packed = pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 4096 tokens."""
+    return place_documents(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -32,3 +33,25 @@ def fold(key: str, folds: int) -> Column:
 def schema_with(frame: DataFrame, more: str) -> StructType:
     """The schema of ``frame`` with further columns, given as DDL text."""
     return StructType([*frame.schema, *StructType.fromDDL(more)])
+
+
+#: Marks of an id filter; each takes one bit's worth of a 64-bit hash's range.
+MARK_BITS = 22
+
+
+def marks(hashes: DataFrame) -> np.ndarray:
+    """Marks of a table of 64-bit hashes (its first column), to test others against.
+
+    A hash that is in the table always finds its mark set; one that isn't rarely
+    does, as long as the table is short.  The marks have the same size for any
+    table, so they may go to every task.
+    """
+    mark = F.shiftrightunsigned(F.col(hashes.columns[0]), 64 - MARK_BITS).alias("mark")
+    found = np.zeros(1 << MARK_BITS, bool)
+    found[hashes.select(mark).distinct().toPandas()["mark"]] = True
+    return found
+
+
+def marked(found: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which of ``hashes`` may be in the table that ``found`` was made from."""
+    return found[hashes.astype(np.uint64) >> np.uint64(64 - MARK_BITS)]

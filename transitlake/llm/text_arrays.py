@@ -43,16 +43,20 @@ def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
 
 @dataclass
 class Words:
-    """The words of consecutive texts: those of text i are ``offsets[i]`` to ``offsets[i + 1]``."""
+    """The words of consecutive texts: those of text i are ``offsets[i]`` to ``offsets[i + 1]``.
+
+    ``starts`` and ``ends`` are the words' places in ``data``, ``texts`` those of the texts.
+    """
 
     hashes: np.ndarray
     offsets: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
-    data: np.ndarray
+    texts: np.ndarray
 
-    def word(self, i: int) -> str:
-        return self.data[self.starts[i] : self.ends[i]].tobytes().decode("utf-8", "replace")
+    def owners(self) -> np.ndarray:
+        """The number of each word's text."""
+        return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
 
 
 def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -100,7 +104,7 @@ def words(texts: pa.Array, separators: bytes = SPACES, lower: bool = True) -> Wo
     finishes[:-1] &= ~within[1:]
     finishes[firsts[1:] - 1] = within[firsts[1:] - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
-    return Words(run_hashes(data, starts, ends, lower), np.searchsorted(starts, places), starts, ends, data)
+    return Words(run_hashes(data, starts, ends, lower), np.searchsorted(starts, places), starts, ends, places)
 
 
 def in_slices(texts: pa.Array, size: int = 1 << 22) -> Iterator[tuple[int, pa.Array]]:
