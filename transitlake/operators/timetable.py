@@ -89,14 +89,7 @@ def consolidated_timetable(
     # timetable rows.  The calls are the preserved side and hold the hot stop:
     # AQE splits skewed partitions of a left join's preserved side.
     named_calls = calls.join(names, ["stop_id", D], "left")
-    # Trips with calls: an inner join, whose skewed partitions AQE can split on
-    # either side; it is pinned to sort-merge because only the fact side's size
-    # is unbounded and it must never become a broadcast build side.  Trips
-    # without calls: an anti-join against the distinct call keys, which
-    # map-side aggregation shrinks to one row per trip and task.
-    with_names = named_calls.hint("merge").join(with_trips, ["trip_id", D], "inner")
-    call_trips = calls.select("trip_id", D).distinct()
-    no_calls = with_trips.join(call_trips, ["trip_id", D], "left_anti")
+    with_names = with_trips.join(named_calls, ["trip_id", D], "left")
 
     def nulls(cols: list[tuple[str, str]]) -> list[Column]:
         return [F.lit(None).cast(typ).alias(c) for c, typ in cols]
@@ -104,15 +97,11 @@ def consolidated_timetable(
     call_cols = [("stop_id", "string"), ("arrival_time", "string"), ("departure_time", "string"),
                  ("stop_sequence", "int"), ("stop_name", "string")]
     rows = with_names.select(*TIMETABLE_COLUMNS)
-    trips_alone = no_calls.select(
-        "route_id", "agency_name", "route_short_name", "route_type", "trip_id", "trip_headsign",
-        *nulls(call_cols), D,
-    ).select(*TIMETABLE_COLUMNS)
     lines_alone = without_trips.select(
         "route_id", "agency_name", "route_short_name", "route_type",
         *nulls([("trip_id", "string"), ("trip_headsign", "string")] + call_cols), D,
     ).select(*TIMETABLE_COLUMNS)
-    return rows.unionByName(trips_alone).unionByName(lines_alone)
+    return rows.unionByName(lines_alone)
 
 
 def dated_timetable(
@@ -194,12 +183,11 @@ def approx_trips_per_line(routes: DataFrame, trips: DataFrame) -> DataFrame:
 def latest_snapshot(routes: DataFrame, trips: DataFrame) -> DataFrame:
     """:func:`trips_per_line` for the newest snapshot only.
 
-    The newest date is a one-row aggregate; joining it (a broadcast of one row)
-    before counting lets Spark prune every older snapshot early.
+    The newest date is a scalar subquery, known before the scans start, so stored
+    tables are read for that date only.
     """
-    newest = routes.agg(F.max(D).alias(D))
-    r = routes.join(F.broadcast(newest), D, "left_semi")
-    t = trips.join(F.broadcast(newest), D, "left_semi")
+    newest = routes.agg(F.max(D)).scalar()
+    r, t = (x.where(F.col(D) == newest) for x in (routes, trips))
     return trips_per_line(r, t)
 
 
