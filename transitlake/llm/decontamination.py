@@ -203,9 +203,12 @@ def benchmark_matches(
 
     rows = documents.select(F.col(key).alias("key"), F.lower(whole_text(text)).alias("text"))
     fields = f"key {kinds['key']}, from_byte long, to_byte long, window_words array<long>, keys array<long>"
-    found = rows.mapInArrow(windows, fields).withColumn("walk_key", F.explode("keys")).drop("keys")
-    signed = items.select("item", "item_words", F.explode("keys").alias("walk_key"))
-    pairs = found.join(signed, "walk_key").drop("walk_key").distinct()
+    found = stored(rows.mapInArrow(windows, fields).withColumn("window", F.monotonically_increasing_id()), "windows")
+    # Only numbers meet by key; the words follow once for each window and item.
+    signed = items.select("item", F.explode("keys").alias("walk_key"))
+    pairs = found.select("window", F.explode("keys").alias("walk_key")).join(signed, "walk_key").select("window", "item")
+    pairs = pairs.distinct().join(found.drop("keys"), "window").join(items.select("item", "item_words"), "item")
+    pairs = pairs.select("key", "item", "from_byte", "to_byte", "window_words", "item_words")
     fields = f"key {kinds['key']}, item {kinds['item']}, from_byte long, to_byte long, words long, edits long"
     share = F.col("edits") / F.col("words")
     closest = F.min(F.struct(share.alias("share"), "from_byte", "to_byte")).alias("closest")
