@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from transitlake.llm.components import connected_components
 from transitlake.llm.tables import marked, marks, stored
 
-PIVOT_ROUNDS = 2
+PIVOT_ROUNDS = 4
 
 
 def different(batch: pa.RecordBatch, seen: set[int]) -> pa.RecordBatch:
@@ -88,8 +88,10 @@ def alike_groups(
         if links is not None:
             now = members.join(connected_components(links), "id", "left")
             now = now.withColumn("component", F.coalesce("component", "id"))
+        # First the same member for as many keys as possible, then another one for each key.
+        order = F.xxhash64("id", F.col("key") if number else F.lit(0), F.lit(number))
         sizes = now.groupBy("key", "component").agg(
-            F.count("*").alias("size"), F.min(F.struct(F.xxhash64("id", F.lit(number)), "id")).alias("pick")
+            F.count("*").alias("size"), F.min(F.struct(order, "id")).alias("pick")
         )
         kinds = sizes.groupBy("key").agg(
             F.count("*").alias("components"),
