@@ -122,6 +122,11 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert decontamination.without_benchmark(documents(spark, texts), items.limit(0)).count() == 5
 
 
+def test_items_longer_than_all_documents_are_no_error(spark):
+    items = spark.createDataFrame([(1, prose(5, 40))], "item_id long, text string")
+    assert decontamination.benchmark_matches(documents(spark, [prose(5, 30)]), items).count() == 0
+
+
 def test_toxicity_learns_from_labels(spark):
     texts = [prose(i, 20) + (" scoundrel" if i % 3 == 0 else "") for i in range(120)] + [None]
     rows = documents(spark, texts)

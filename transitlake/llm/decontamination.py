@@ -49,6 +49,8 @@ def of_length(pairs: np.ndarray, n: int) -> np.ndarray:
 
 def enough_pairs(hits: np.ndarray, n: int) -> np.ndarray:
     """Starts of the windows of ``n`` words that may be an item with its edits; ``hits`` marks the items' pairs."""
+    if len(hits) < n - 1:
+        return np.zeros(0, np.int64)
     upto = np.concatenate([np.zeros(1, np.int32), np.cumsum(hits, dtype=np.int32)])
     return np.flatnonzero(upto[n - 1 :] - upto[: len(upto) - n + 1] >= n - 1 - 2 * edits(n))
 
