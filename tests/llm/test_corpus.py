@@ -122,6 +122,17 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert decontamination.without_benchmark(documents(spark, texts), items.limit(0)).count() == 5
 
 
+def test_items_are_found_with_words_removed_or_inserted(spark):
+    item = prose(5, 40)
+    fewer = " ".join(w for i, w in enumerate(item.split()) if i % 6 != 1)
+    more = " ".join(w + " new" * (i % 6 == 1) for i, w in enumerate(item.split()))
+    texts = [f"{prose(2)} {fewer} {prose(3)}", f"{prose(4)} {more} {prose(6)}", item[: item.rindex(" ")], prose(7)]
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = decontamination.benchmark_matches(documents(spark, texts), items).orderBy("doc_id").collect()
+    assert [round(40 * (1 - r.similarity)) for r in found] == [7, 7, 1]
+    assert [texts[r.doc_id].encode()[r.from_byte : r.to_byte].decode() for r in found] == [fewer, more, texts[2]]
+
+
 def test_items_longer_than_all_documents_are_no_error(spark):
     items = spark.createDataFrame([(1, prose(5, 40))], "item_id long, text string")
     assert decontamination.benchmark_matches(documents(spark, [prose(5, 30)]), items).count() == 0
