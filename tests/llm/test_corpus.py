@@ -162,3 +162,11 @@ def test_near_duplicates_share_a_class(spark):
     classes = [r.class_id for r in rows]
     assert classes[0] == classes[2] == classes[3] != classes[1] and classes[4] == classes[5] and classes[6] == classes[7]
     assert [r.kept for r in rows] == [True, True, False, False, True, False, True, False]
+
+
+def test_near_copies_of_repetitive_texts_share_a_class(spark):
+    text = " ".join([prose(3, 12)] * 20).split()
+    edited = text.copy()
+    edited[50] = edited[130] = "changed"
+    rows = near_duplicates.near_duplicate_classes(documents(spark, [" ".join(text), " ".join(edited)])).collect()
+    assert rows[0].class_id == rows[1].class_id
