@@ -170,3 +170,10 @@ def test_near_copies_of_repetitive_texts_share_a_class(spark):
     edited[50] = edited[130] = "changed"
     rows = near_duplicates.near_duplicate_classes(documents(spark, [" ".join(text), " ".join(edited)])).collect()
     assert rows[0].class_id == rows[1].class_id
+
+
+def test_short_near_copies_share_a_class(spark):
+    texts = [f"{prose(i, n)}{more}" for i, n in enumerate((8, 9, 10, 11)) for more in ("", " more")]
+    found = near_duplicates.near_duplicate_classes(documents(spark, texts)).orderBy("doc_id").collect()
+    classes = [r.class_id for r in found]
+    assert classes[::2] == classes[1::2] and len(set(classes)) == 4
