@@ -13,7 +13,7 @@ from transitlake.llm.decontamination import without_benchmark
 from transitlake.llm.line_dedup import without_repeated_lines
 from transitlake.llm.near_duplicates import near_duplicate_classes
 from transitlake.llm.packing import place_documents
-from transitlake.llm.tables import stored
+from transitlake.llm.tables import ROW, numbered, stored, without_rows
 from transitlake.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -31,8 +31,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each group of near-duplicates."""
-    later = near_duplicate_classes(docs).where("not kept").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs, "doc_id")
+    return without_rows(rows, near_duplicate_classes(rows, ROW).where("not kept")).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from transitlake.llm import decontamination, language_model, line_dedup, near_duplicates, packing, token_counts
 from transitlake.llm import toxicity, url_filters, vector_search, warc
 from transitlake.llm.encoding import Encoder
@@ -177,3 +178,17 @@ def test_short_near_copies_share_a_class(spark):
     found = near_duplicates.near_duplicate_classes(documents(spark, texts)).orderBy("doc_id").collect()
     classes = [r.class_id for r in found]
     assert classes[::2] == classes[1::2] and len(set(classes)) == 4
+
+
+def test_rows_with_null_or_repeated_ids_are_judged_alone(spark):
+    line, item = prose(8, 50), prose(5, 30)
+    texts = [f"{prose(1)}\n{line}", f"{prose(2)}\n{line}", f"{prose(3)}\n{prose(4)}", item]
+    for key in (None, 7):
+        rows = spark.createDataFrame([(key, t, "s") for t in texts], SCHEMA).coalesce(1)
+        found = [r.text for r in line_dedup.without_repeated_lines(rows).collect()]
+        assert sorted(found) == sorted([texts[0], prose(2), *texts[2:]])
+        once = corpus_pipeline.keep_one_of_each_class(spark, rows.union(rows), "")
+        assert sorted(r.text for r in once.collect()) == sorted(texts)
+        items = spark.createDataFrame([(1, item)], "item_id long, text string")
+        clean = decontamination.without_benchmark(rows, items)
+        assert sorted(r.text for r in clean.collect()) == sorted(texts[:3])

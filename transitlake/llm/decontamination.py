@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.llm.tables import marked, marks, stored, whole_text
+from transitlake.llm.tables import ROW, marked, marks, numbered, stored, whole_text, without_rows
 from transitlake.llm.text_arrays import BASE, BASE_INVERSE, PUNCTUATION, Words, in_slices, mix, powers, ranges, words
 
 SIMILARITY = 0.8
@@ -257,7 +257,8 @@ def benchmark_matches(
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
     """``documents`` without those in which a benchmark item was found; see ``benchmark_matches``."""
-    return documents.join(benchmark_matches(documents, benchmark, key), key, "left_anti")
+    rows = numbered(documents, key)
+    return without_rows(rows, benchmark_matches(rows, benchmark, ROW))
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,25 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+#: The column that ``numbered`` adds.
+ROW = "_row"
+
+
+def numbered(frame: DataFrame, key: str) -> DataFrame:
+    """``frame``, stored, with a unique ``ROW`` for each row: its key and a number, in the order of the keys.
+
+    Decisions on rows go by it where keys may repeat or be null.
+    """
+    row = F.struct(F.col(key).alias("key"), F.monotonically_increasing_id().alias("number"))
+    return stored(frame.withColumn(ROW, row), "numbered")
+
+
+def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``rows``, as from ``numbered``, without those whose ``ROW`` is in ``dropped``, and without that column."""
+    number = F.col(f"{ROW}.number").alias("_number")
+    return rows.withColumn("_number", number).join(dropped.select(number), "_number", "left_anti").drop("_number", ROW)
+
+
 def whole_text(text: str | Column) -> Column:
     """A text column with null as the empty text."""
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
