@@ -43,3 +43,15 @@ def test_views_work_inside_with_clauses(spark):
     n = spark.sql("WITH b AS (SELECT * FROM busiest_stops_by_mode WHERE rank <= :k) SELECT COUNT(*) FROM b",
                   args={"k": 3}).first()[0]
     assert 0 < n <= counts["busiest_stops_by_mode"]
+
+
+def test_views_start_no_job_and_pass_on_date_filters(spark):
+    tables, context = reports.curated(spark, data_dir("sf0.001")), spark.sparkContext
+    context.setJobGroup("views", "registering views")
+    views.register_views(tables)
+    assert not context.statusTracker().getJobIdsForGroup("views")
+    context.setJobGroup("others", "")
+    found = spark.sql("SELECT * FROM busiest_stops_by_mode WHERE ingest_date = DATE '2026-03-16'")
+    text = found._jdf.queryExecution().sparkPlan().toString()
+    scans = [s for s in text.split("FileScan")[1:] if "struct<trip_id:string,stop_id:string" in s.split("\n")[0]]
+    assert scans and all("EqualTo(feed_date,2026-03-16)" in s for s in scans)

@@ -19,7 +19,7 @@ def test_matches_row_number_with_a_hot_group(spark):
         rows.append((g, rnd.randint(0, 40), f"k{i:05d}"))
     df = spark.createDataFrame(rows, "g string, v int, k string")
     order = [F.desc("v"), F.asc("k")]
-    ours = number_within_groups(df, ["g"], order, "n", partitions=7)
+    ours = number_within_groups(df, ["g"], "v", order[1:], "n")
     ref = df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy(*order)).cast("long"))
     assert ours.columns == ref.columns
     assert sorted(map(tuple, ours.collect()), key=str) == sorted(map(tuple, ref.collect()), key=str)
@@ -27,7 +27,7 @@ def test_matches_row_number_with_a_hot_group(spark):
 
 def test_numbers_are_dense_per_group_even_with_ties(spark):
     df = spark.createDataFrame([("x", 1)] * 50 + [("y", 2)] * 3, "g string, v int")
-    got = number_within_groups(df, ["g"], [F.desc("v")], "n", partitions=4).collect()
+    got = number_within_groups(df, ["g"], "v", [], "n").collect()
     by_group = {}
     for r in got:
         by_group.setdefault(r.g, []).append(r.n)
@@ -37,18 +37,17 @@ def test_numbers_are_dense_per_group_even_with_ties(spark):
 
 def test_empty_input_gives_no_rows(spark):
     df = spark.createDataFrame([], "g string, v int")
-    got = number_within_groups(df, ["g"], [F.desc("v")], "n", partitions=3)
+    got = number_within_groups(df, ["g"], "v", [], "n")
     assert got.columns == ["g", "v", "n"] and got.count() == 0
 
 
 @settings(max_examples=5, deadline=None)
 @given(
-    st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 5)), min_size=1, max_size=60),
-    st.integers(1, 9),
+    st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.one_of(st.none(), st.integers(0, 5))), min_size=1, max_size=60),
 )
-def test_generated_inputs_number_like_row_number(spark, rows, parts):
+def test_generated_inputs_number_like_row_number(spark, rows):
     df = spark.createDataFrame([(g, v, i) for i, (g, v) in enumerate(rows)], "g string, v int, k int")
     order = [F.desc("v"), F.asc("k")]
-    ours = number_within_groups(df, ["g"], order, "n", partitions=parts)
+    ours = number_within_groups(df, ["g"], "v", order[1:], "n")
     ref = df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy(*order)).cast("long"))
     assert sorted(map(tuple, ours.collect()), key=str) == sorted(map(tuple, ref.collect()), key=str)

@@ -1,13 +1,12 @@
 """Row numbering within groups that does not gather a group in one task.
 
-``row_number() OVER (PARTITION BY g ORDER BY o)`` makes Spark shuffle every
+``row_number() OVER (PARTITION BY g ORDER BY v DESC, o)`` makes Spark shuffle every
 row of a group to one task and sort it there.  When one group holds a large
-share of the rows that task becomes the bottleneck.  Here the rows are instead
-range-partitioned on (g, o), so a large group is spread over many tasks in
-order; each task numbers its own rows, and a small table of per-task spans
-(at most one row per task and group) supplies the offset of each task's first
-row within its group.  The numbered rows are checkpointed to the session's
-checkpoint directory, which must be set on a cluster.
+share of the rows that task becomes the bottleneck.  Here only rows of one group with the same
+leading value ``v`` are put in order together.  How many rows stand before them follows from the
+number of rows for each value, which is aggregated first and is all that is summed per group.
+Everything stays one lazy plan, so a filter on the group reaches the scans, and the
+shuffles that both uses of the rows have in common run once.
 """
 
 from __future__ import annotations
@@ -17,56 +16,26 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitlake.plans.workspace import checkpoint_root
-
 
 def number_within_groups(
-    df: DataFrame,
-    group_cols: list[str],
-    order: list[Column],
-    name: str,
-    partitions: int | None = None,
+    df: DataFrame, group_cols: list[str], value: str, order: list[Column], name: str, filled: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Add ``name`` = 1, 2, ... within each group of ``group_cols`` in ``order``.
+    """Add ``name`` = 1, 2, ... within each group of ``group_cols``, by falling ``value``, then in ``order``.
 
-    Equivalent to ``row_number().over(Window.partitionBy(group_cols).orderBy(order))``
-    cast to long.  Rows with equal sort keys get distinct numbers in an
-    unspecified order, as with ``row_number``.
+    Rows with equal sort keys get distinct numbers in an unspecified order, as with
+    ``row_number``.  NULL groups are groups too, and a NULL value comes last.  ``filled`` names
+    columns that are never NULL: a filter on these also limits the counting.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
-    # Task ids and positions are computed once and checkpointed: both uses
-    # below must see the same values, and a recomputed range shuffle could
-    # sample different boundaries.  The checkpoint also cuts the lineage.
-    checkpoint_root(spark)
-    local = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_part", F.spark_partition_id())
-        # Consecutive ids within a task, in the sorted order.
-        .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    spans = local.groupBy("_part", *group_cols).agg(
-        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_rows")
-    )
-    # A group covers at most ``n`` tasks, so this window sees at most n rows per group.
-    earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    spans = spans.select(
-        F.col("_part").alias("_span_part"),
-        *[F.col(c).alias(f"_span_{c}") for c in group_cols],
-        "_first",
-        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"),
-    )
-    cond = reduce(
-        lambda a, b: a & b,
-        [local["_part"] == spans["_span_part"]]
-        + [local[c].eqNullSafe(spans[f"_span_{c}"]) for c in group_cols],
-    )
-    # The span table is tiny (at most tasks + groups rows); AQE broadcasts it
-    # when its measured size allows and otherwise shuffles on (task, group),
-    # keys that hold at most one task's rows each.
-    joined = local.join(spans, cond, "inner")
-    number = (F.col("_pos") - F.col("_first") + F.col("_before") + F.lit(1)).cast("long")
-    return joined.select(*df.columns, number.alias(name))
+    keys = [*group_cols, value]
+    # Renamed first, so that a filter on a group passes the window.
+    sizes = df.select([F.col(c).alias(f"_size_{c}") for c in keys]).groupBy([f"_size_{c}" for c in keys]).agg(F.count("*").alias("_rows"))
+    earlier = Window.partitionBy([f"_size_{c}" for c in group_cols]).orderBy(F.desc(f"_size_{value}"))
+    before = F.sum("_rows").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    sizes = sizes.withColumn("_before", F.coalesce(before, F.lit(0)))
+    alike = Window.partitionBy(*keys).orderBy(*(order or [F.desc(value)]))
+    numbered = df.withColumn("_place", F.row_number().over(alike))
+    same = reduce(lambda a, b: a & b, [
+        F.col(c) == F.col(f"_size_{c}") if c in filled else F.col(c).eqNullSafe(F.col(f"_size_{c}")) for c in keys
+    ])
+    number = (F.col("_place") + F.col("_before")).cast("long")
+    return numbered.join(sizes, same).select(*df.columns, number.alias(name))

@@ -266,7 +266,7 @@ def busiest_stops_by_mode(stop_times: DataFrame, trips: DataFrame, routes: DataF
     and zone_id.  Every rank is returned, ordered by mode, snapshot and rank.
     """
     counted = _stop_counts_by_mode(stop_times, trips, routes, stops)
-    ranked = number_within_groups(counted, ["route_type", D], _rank_order(), "rank")
+    ranked = number_within_groups(counted, ["route_type", D], "stop_count", _rank_order()[1:], "rank", filled=(D,))
     return ranked.select(*BUSIEST_COLUMNS).orderBy("route_type", D, "rank")
 
 

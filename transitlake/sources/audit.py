@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from transitlake.schemas import FEED_COLUMNS, FEED_DATE
 
 
+AUDIT_SCHEMA = "table_name string, feed_date date, rows_read bigint, columns_read int"
+
+
 def file_counts(df: DataFrame, table: str) -> DataFrame:
     """Rows per feed date of one scanned table, with its column count (feed_date excluded).
 
