@@ -3,9 +3,10 @@
 Works on different texts: each has one 64-bit id, made from its content, however
 often it occurs.  Groups aren't compared pair by pair.  Every member is first
 compared with one other member of its key, another one in each round.  What is
-connected by then needs no more comparisons; the last step compares all pairs
-left, those of members of one key that are still in different groups.  So no
-alike pair that shares a key falls apart, and large groups stay cheap.
+connected by then needs no more comparisons.  The last step looks at the members of keys that
+still hold different groups, and finds the alike pairs among them by their rarest shingles
+(see ``possible_pairs``).  So no alike pair that shares a key falls apart, and large groups
+stay cheap, whether their members are alike or not.
 """
 
 from __future__ import annotations
@@ -19,8 +20,11 @@ from pyspark.sql import functions as F
 
 from transitlake.llm.components import connected_components
 from transitlake.llm.tables import marked, marks, stored
+from transitlake.llm.text_arrays import in_slices
 
 PIVOT_ROUNDS = 4
+#: Alike texts share at least this part of all their shingles.
+SIMILARITY = 0.8
 
 
 def different(batch: pa.RecordBatch, seen: set[int]) -> pa.RecordBatch:
@@ -61,15 +65,73 @@ def texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
     return some.join(ids.distinct(), "id", "left_semi").groupBy("id").agg(F.first("text").alias("text"))
 
 
+def sketch_of(shingles: list[int]) -> np.ndarray:
+    """Eight numbers with a bit for each of 512 groups of shingles: whether their number is odd."""
+    odd = np.bincount(np.array(shingles, np.int64) & 511, minlength=512) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def possible_pairs(texts: DataFrame, groups: DataFrame, shingles: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    """Pairs (a, b) of texts in different groups, among them all that share 0.8 of their shingles or more.
+
+    ``groups`` has the ``id`` and ``component`` of each text.  Two bounds keep this from comparing everything:
+
+    - Sets that are so alike share one of the rarest fifth of their shingles (and one more), in any common order.
+    - With i shared shingles, at most i / 4 can belong to one of the two alone.  A shingle that no other text
+      has always does, so at least one of the two has less than a ninth of those.
+    - A sketch has a bit for each of 512 groups of shingles, set if a text has an odd number of them. Two sketches
+      differ in no more bits than the texts differ in shingles.
+    """
+    sketch = [f"sketch{i}" for i in range(8)]
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, part in in_slices(batch.column("text"), 1 << 20):
+                rest, found = batch.slice(at, len(part)), shingles(part)
+                bits = [sketch_of(x) for x in found.to_pylist()]
+                columns = [rest.column("id"), rest.column("component"), found, *map(pa.array, np.array(bits).T)]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "component", "shingles", *sketch])
+
+    kind = "id long, component long, shingles array<long>, " + ", ".join(f"{c} long" for c in sketch)
+    rows = stored(texts.join(groups, "id").select("id", "component", "text").mapInArrow(split, kind), "shingle-sets")
+    sketches = rows.select("id", *sketch)
+    rows = rows.select("id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    common = rows.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    shared = rows.join(common, "shingle").groupBy("id", "component", "n").agg(
+        F.array_sort(F.collect_list(F.struct("texts", "shingle"))).alias("shared")
+    )
+    # Shingles of its own are the rarest of a text.
+    own = F.col("n") - F.size("shared")
+    rarest = F.col("n") - F.ceil(F.col("n") * SIMILARITY - 1e-9) + 1 - own
+    rare = shared.withColumn("own", own).where(rarest > 0).withColumn("rare", F.slice("shared", 1, rarest.cast("int")))
+    rare = rare.select("id", "component", "n", "own", F.explode("rare.shingle").alias("shingle"))
+    rare = stored(rare.join(sketches, "id"), "rare")
+    sizes = rare.groupBy("shingle", "component").agg(F.count("*").alias("size")).groupBy("shingle")
+    sizes = sizes.agg(F.count("*").alias("components"), F.max(F.struct("size", "component"))["component"].alias("largest"))
+    sizes = sizes.where("components > 1").select("shingle", "largest")
+    # The largest group of a shingle isn't compared with itself.
+    some = rare.join(sizes, "shingle")
+    others = some.where("component != largest").select("shingle", *(F.col(c).alias(f"other_{c}") for c in rare.columns if c != "shingle"))
+    common_part = F.least(F.col("n") - F.col("own"), F.col("other_n") - F.col("other_own"))
+    close = (F.col("component") != F.col("other_component")) & ((F.col("own") + F.col("other_own")) * 4 <= common_part)
+    differing = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in sketch)
+    close &= differing * 4 <= common_part
+    pairs = some.where("own * 9 <= n").join(others, "shingle").where(close)
+    pairs = pairs.union(some.join(others.where("other_own * 9 <= other_n"), "shingle").where(close))
+    return pairs.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
+
+
 def alike_groups(
     texts: DataFrame,
     keys: Callable[[pa.Array], pa.Array],
     alike: Callable[[list[str], list[str]], np.ndarray],
+    shingles: Callable[[pa.Array], pa.Array],
 ) -> DataFrame:
     """(id, component) of every text that has an alike one among those it shares a key with.
 
     ``texts`` has ``id`` (long, the same for equal texts only) and ``text`` without
-    nulls; ``alike`` decides on lists of first and second texts.  The component is
+    nulls; ``alike`` decides on lists of first and second texts, and ``shingles`` lists each
+    text's different shingles, of which alike texts share 0.8 or more.  The component is
     the least id in the group.
     """
     members = stored(shared_keys(texts, keys), "members")
@@ -90,26 +152,17 @@ def alike_groups(
             now = now.withColumn("component", F.coalesce("component", "id"))
         # First the same member for as many keys as possible, then another one for each key.
         order = F.xxhash64("id", F.col("key") if number else F.lit(0), F.lit(number))
-        sizes = now.groupBy("key", "component").agg(
-            F.count("*").alias("size"), F.min(F.struct(order, "id")).alias("pick")
-        )
-        kinds = sizes.groupBy("key").agg(
-            F.count("*").alias("components"),
-            F.min(F.struct("pick", "component")).alias("pivot"),
-            F.max(F.struct("size", "component")).alias("largest"),
+        kinds = now.groupBy("key").agg(
+            F.min("component").alias("least"), F.max("component").alias("most"), F.min(F.struct(order, "id", "component")).alias("pivot")
         )
-        kinds = kinds.where("components > 1")
-        now = now.withColumnRenamed("id", "a")
+        kinds = kinds.where("least != most")
         if number < PIVOT_ROUNDS:
-            pivots = kinds.select("key", F.col("pivot.pick.id").alias("b"), F.col("pivot.component").alias("other"))
-            pairs = now.join(pivots, "key")
+            pivots = kinds.select("key", F.col("pivot.id").alias("b"), F.col("pivot.component").alias("other"))
+            pairs = now.withColumnRenamed("id", "a").join(pivots, "key").where("component != other")
+            pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         else:
-            # The largest component of a key isn't compared with itself.
-            rest = now.join(kinds.select("key", "largest"), "key").where("component != largest.component")
-            rest = rest.select("key", F.col("a").alias("b"), F.col("component").alias("other"))
-            pairs = now.join(rest, "key")
-        pairs = pairs.where("component != other")
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+            rest = stored(now.join(kinds.select("key"), "key", "left_semi").select("id", "component").distinct(), "rest")
+            pairs = possible_pairs(contents, rest, shingles)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = stored(pairs, "pairs")
