@@ -33,7 +33,8 @@ def features(texts: pa.Array, kept: np.ndarray | None = None) -> Iterator[tuple[
 
     ``kept`` marks the features to give; by default all.
     """
-    for at, part in in_slices(texts):
+    # A character takes several 8-byte numbers on the way.
+    for at, part in in_slices(texts, 1 << 20):
         codes, places = characters(part)
         # A-Z count as a-z.
         codes = np.where((codes >= 65) & (codes <= 90), codes + 32, codes)
@@ -75,15 +76,18 @@ def logistic(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, labels:
     return at[:-1], float(at[-1])
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> ToxicityModel:
+def fit_toxicity(
+    documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", most: int = FIT_DOCUMENTS
+) -> ToxicityModel:
     """A model from the documents whose ``labels`` row has ``toxic`` 1 or 0; null labels are left out.
 
-    Uses at most ``FIT_DOCUMENTS`` of them, so what the driver gets is bounded: the
+    Uses at most ``most`` of them, so what the driver gets is bounded: the
     counts of the features table, and the clear features of these documents.
-    Without labels of both kinds, every text gets the smoothed share of toxic ones.
+    Without labelled documents of both kinds, every text gets the smoothed share of toxic
+    ones: one half if there are none at all.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy(key).agg(F.max("toxic").cast("int").alias("toxic"))
-    chosen = known.orderBy(F.xxhash64(key), key).limit(FIT_DOCUMENTS)
+    chosen = known.orderBy(F.xxhash64(key), key).limit(most)
     rows = documents.select(key, whole_text(text).alias("text")).join(F.broadcast(chosen), key)
     rows = stored(rows.select("text", "toxic"), "labelled")
 
@@ -98,6 +102,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, key: str = "doc_id", t
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (feature, *found[:, feature])], ["feature", "clean", "toxic"])
 
     totals = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    if len(totals) < 2:
+        return ToxicityModel(np.zeros(1 << TABLE_BITS), float(np.log((totals.get(1, 0) + 1) / (totals.get(0, 0) + 1))))
     clean, toxic = F.sum("clean") + 1, F.sum("toxic") + 1
     ratio = F.log(toxic / (totals.get(1, 0) + 2)) - F.log(clean / (totals.get(0, 0) + 2))
     counts = rows.mapInArrow(count, "feature long, clean long, toxic long").groupBy("feature")
