@@ -8,11 +8,12 @@ each training token is judged by the counts of all others.
 
 Texts are read in slices.  A slice asks for the corpus counts of its different
 words and pairs, as sorted blocks of hashes; tasks that each own a range of
-hashes add up the blocks and answer with the totals.
+hashes add up the blocks and answer with what the other slices add.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,8 @@ from transitlake.llm.text_arrays import BASE, in_slices, mix, words
 #: Closes every text, and stands before its first word.
 END = np.uint64(0x2545F4914F6CDD1D)
 SLICE_BYTES = 1 << 23
+#: A part of the hashes has as many different ones as so many slices hold.
+SLICES_IN_PART = 4
 #: Contexts are told apart by the binary length of their count.
 CONTEXTS = 24
 #: Held-out probabilities are gathered in steps of a quarter of a power of two.
@@ -109,7 +112,7 @@ def score_texts(documents: DataFrame, train: Column, key: str = "doc_id", text:
     kind = rows.schema["key"].dataType.simpleString()
     fields = f"slice long, keys array<{kind}>, trains array<boolean>, sizes binary, tokens binary, vocabulary binary"
     texts = stored(rows.mapInArrow(slices, fields), "slices")
-    parts = max(8, texts.count())
+    parts = max(8, texts.count() // SLICES_IN_PART)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,21 +130,23 @@ def score_texts(documents: DataFrame, train: Column, key: str = "doc_id", text:
         sizes = [len(x) // 8 for x in hashes]
         different, place = np.unique(np.frombuffer(b"".join(hashes), "<u8"), return_inverse=True)
         totals = np.bincount(place, weights=np.frombuffer(b"".join(counts), "<u4"), minlength=len(different)).astype("<i8")
-        found = np.split(totals[place], np.cumsum(sizes)[:-1])
+        # Most words and pairs of a slice occur nowhere else: what the others add is mostly 0 and packs well.
+        more = totals[place] - np.frombuffer(b"".join(counts), "<u4")
+        found = np.split(more, np.cumsum(sizes)[:-1])
         # The part's sums stand in its first row.
         sums = np.zeros((2, len(sizes)), np.int64)
         if group.column("part")[0].as_py() % 2 == 0:
             sums[:, 0] = (totals > 0).sum(), totals.sum()
-        columns = [group.column("part"), group.column("slice"), pa.array([x.tobytes() for x in found], pa.binary()), *map(pa.array, sums)]
-        return pa.table(columns, ["part", "slice", "totals", "vocabulary", "tokens"])
+        columns = [group.column("part"), group.column("slice"), pa.array([zlib.compress(x.tobytes(), 1) for x in found], pa.binary()), *map(pa.array, sums)]
+        return pa.table(columns, ["part", "slice", "more", "vocabulary", "tokens"])
 
     asked = texts.mapInArrow(ask, "part long, slice long, hashes binary, counts binary")
-    fields = "part long, slice long, totals binary, vocabulary long, tokens long"
+    fields = "part long, slice long, more binary, vocabulary long, tokens long"
     answers = stored(asked.groupBy("part").applyInArrow(answer, fields), "answers")
     size = answers.agg(F.sum("vocabulary"), F.sum("tokens")).first()
     known_words, train_tokens = size[0] or 0, size[1] or 0
     equal = 1 / (known_words + 1)
-    found = answers.groupBy("slice").agg(F.array_sort(F.collect_list(F.struct("part", "totals"))).alias("answers"))
+    found = answers.groupBy("slice").agg(F.array_sort(F.collect_list(F.struct("part", "more"))).alias("answers"))
     counted = texts.join(found, "slice")
 
     def token_counts(batches: Iterator[pa.RecordBatch]):
@@ -149,8 +154,8 @@ def score_texts(documents: DataFrame, train: Column, key: str = "doc_id", text:
         for batch in batches:
             for row in batch.to_pylist():
                 own = Slice(row, parts)
-                totals = np.empty(len(own.hashes), np.int64)
-                totals[own.order] = np.frombuffer(b"".join(x["totals"] for x in row["answers"]), "<i8")
+                totals = own.counts()
+                totals[own.order] += np.frombuffer(b"".join(zlib.decompress(x["more"]) for x in row["answers"]), "<i8")
                 yield row, own, totals[own.tokens], totals[own.before], totals[own.words + own.pairs]
 
     def held_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
