@@ -6,7 +6,8 @@ Every window is embedded by a random walk: it copies the word it stands on and,
 that depends on step and word, goes on or stays.  Two texts a few edits apart
 walk together again soon after each edit, so edit distance turns into Hamming
 distance, and keys of a few sampled steps find the close pairs.  Candidates are
-verified by the exact edit distance between the item and the closest passage that begins there.
+verified by the exact edit distance between the item and the closest passage that begins there,
+unless they share too few different words for that.
 
 An edit spoils two pairs of neighbouring words at most, so only places followed by enough
 pairs that items of one length have are embedded, and only keys that an item has leave a
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.llm.tables import ROW, marked, marks, numbered, stored, whole_text, without_rows
+from transitlake.llm.tables import marked, marks, numbered, stored, whole_text, without_rows
 from transitlake.llm.text_arrays import BASE, BASE_INVERSE, PUNCTUATION, Words, in_slices, mix, powers, ranges, words
 
 SIMILARITY = 0.8
@@ -146,14 +147,15 @@ def signed_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array([x.view(np.int64) for x in pairs], pa.list_(pa.int64())),
                 pa.array(own, pa.list_(pa.int64())),
                 pa.array(keys, pa.list_(pa.int64())),
+                pa.array([len(np.unique(found.hashes[a:b])) - edits(b - a) for a, b in zip(found.offsets[rows], found.offsets[rows + 1])], pa.int64()),
             ],
-            ["item", "item_words", "pairs", "own_pairs", "keys"],
+            ["item", "item_words", "pairs", "own_pairs", "keys", "least_shared"],
         )
 
 
 def closest_beginnings(items: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Edit distance of each item to the closest beginning of its window, and the words of that; a row each."""
-    n, width = items.shape[1], np.arange(windows.shape[1] + 1)
+    n, width = items.shape[1], np.arange(windows.shape[1] + 1, dtype=np.int32)
     last = np.tile(width, (len(items), 1))
     for i in range(n):
         now = np.empty_like(last)
@@ -161,7 +163,7 @@ def closest_beginnings(items: np.ndarray, windows: np.ndarray) -> tuple[np.ndarr
         now[:, 1:] = np.minimum(last[:, 1:] + 1, last[:, :-1] + (items[:, i : i + 1] != windows))
         last = np.minimum.accumulate(now - width, axis=1) + width
     # Of equally close ones, the one nearest to the item's length.
-    size = np.argmin(last * (2 * len(width) + n) + np.abs(width - n), axis=1)
+    size = np.argmin(last.astype(np.int64) * (2 * len(width) + n) + np.abs(width - n), axis=1)
     return last[np.arange(len(last)), size], size
 
 
@@ -200,7 +202,7 @@ def benchmark_matches(
     """
     kinds = {c: f[n].dataType.simpleString() for c, f, n in (("key", documents.schema, key), ("item", benchmark.schema, item))}
     items = benchmark.select(F.col(item).alias("item"), F.lower(whole_text(text)).alias("text"))
-    items = items.mapInArrow(signed_items, f"item {kinds['item']}, item_words array<long>, pairs array<long>, own_pairs array<long>, keys array<long>")
+    items = items.mapInArrow(signed_items, f"item {kinds['item']}, item_words array<long>, pairs array<long>, own_pairs array<long>, keys array<long>, least_shared long")
     items = stored(items, "items")
     known_pairs = marks(items.select(F.explode("pairs")))
     known_of_length = marks(items.select(F.explode("own_pairs")))
@@ -240,7 +242,9 @@ def benchmark_matches(
     # Only numbers meet by key; the words follow once for each window and item.
     signed = items.select("item", F.explode("keys").alias("walk_key"))
     pairs = found.select("window", F.explode("keys").alias("walk_key")).join(signed, "walk_key").select("window", "item")
-    pairs = pairs.distinct().join(found.drop("keys"), "window").join(items.select("item", "item_words"), "item")
+    pairs = pairs.distinct().join(found.drop("keys"), "window").join(items.select("item", "item_words", "least_shared"), "item")
+    # An edit takes away one of the item's different words at most.
+    pairs = pairs.where(F.size(F.array_intersect("item_words", "window_words")) >= F.col("least_shared"))
     pairs = pairs.select("key", "item", "from_byte", "to_bytes", "window_words", "item_words")
     fields = f"key {kinds['key']}, item {kinds['item']}, from_byte long, to_byte long, words long, edits long"
     share = F.col("edits") / F.col("words")
@@ -257,8 +261,8 @@ def benchmark_matches(
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
     """``documents`` without those in which a benchmark item was found; see ``benchmark_matches``."""
-    rows = numbered(documents, key)
-    return without_rows(rows, benchmark_matches(rows, benchmark, ROW))
+    rows, row = numbered(documents, key)
+    return without_rows(rows, benchmark_matches(rows, benchmark, row), row)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,23 +20,30 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-#: The column that ``numbered`` adds.
-ROW = "_row"
+def free_name(frame: DataFrame, name: str) -> str:
+    """``name``, with underscores behind it if ``frame`` has such a column."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
-def numbered(frame: DataFrame, key: str) -> DataFrame:
-    """``frame``, stored, with a unique ``ROW`` for each row: its key and a number, in the order of the keys.
+def numbered(frame: DataFrame, key: str) -> tuple[DataFrame, str]:
+    """``frame``, stored, with a column that is unique for each row, and that column's name.
 
-    Decisions on rows go by it where keys may repeat or be null.
+    The column holds the row's key and a number, in the order of the keys.  Decisions on rows go by it where
+    keys may repeat or be null.
     """
     row = F.struct(F.col(key).alias("key"), F.monotonically_increasing_id().alias("number"))
-    return stored(frame.withColumn(ROW, row), "numbered")
+    name = free_name(frame, "row")
+    return stored(frame.withColumn(name, row), "numbered"), name
 
 
-def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``rows``, as from ``numbered``, without those whose ``ROW`` is in ``dropped``, and without that column."""
-    number = F.col(f"{ROW}.number").alias("_number")
-    return rows.withColumn("_number", number).join(dropped.select(number), "_number", "left_anti").drop("_number", ROW)
+def without_rows(rows: DataFrame, dropped: DataFrame, row: str) -> DataFrame:
+    """``rows``, as from ``numbered``, without those whose ``row`` is in ``dropped``, and without that column."""
+    number = free_name(rows, "number")
+    dropped = dropped.select(F.col(f"{row}.number").alias(number))
+    return rows.withColumn(number, F.col(f"{row}.number")).join(dropped, number, "left_anti").drop(number, row)
 
 
 def whole_text(text: str | Column) -> Column:

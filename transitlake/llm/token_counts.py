@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.llm.encoding import encoder
-from transitlake.llm.tables import whole_text
+from transitlake.llm.tables import free_name, whole_text
 from transitlake.plans.workspace import new_workspace
 
 CACHE_SCHEMA = "digest binary, n_tokens long, tokenizer string"
@@ -79,10 +79,9 @@ def count_tokens(
 
     known = spark.read.schema(CACHE_SCHEMA).parquet(cache).where(F.col("tokenizer") == version)
     known = known.groupBy("digest").agg(F.first("n_tokens").alias("n_tokens"))
-    keyed = documents.drop("n_tokens").withColumn("content_digest", F.unhex(F.sha2(normalise(F.col(text)), 256)))
-    return keyed.join(
-        known.withColumnRenamed("digest", "content_digest"), "content_digest", "left"
-    ).drop("content_digest")
+    digest = free_name(documents, "content_digest")
+    keyed = documents.drop("n_tokens").withColumn(digest, F.unhex(F.sha2(normalise(F.col(text)), 256)))
+    return keyed.join(known.withColumnRenamed("digest", digest), digest, "left").drop(digest)
 
 
 def document_token_counts(spark: SparkSession, folder: str, limit: int = 1024) -> DataFrame:
