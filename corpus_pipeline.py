@@ -8,12 +8,13 @@ it.  All but the last return the columns of the documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transitlake.llm.decontamination import without_benchmark
 from transitlake.llm.line_dedup import without_repeated_lines
 from transitlake.llm.near_duplicates import near_duplicate_classes
 from transitlake.llm.packing import place_documents
-from transitlake.llm.tables import ROW, numbered, stored, without_rows
+from transitlake.llm.tables import free_name, numbered, stored, without_rows
 from transitlake.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -21,7 +22,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that are likelier toxic than not."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     model = fit_toxicity(docs, labels)
-    return score_toxicity(docs, model, score="toxicity").where("toxicity < 0.5").select(*docs.columns)
+    score = free_name(docs, "toxicity")
+    return score_toxicity(docs, model, score=score).where(F.col(score) < 0.5).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,8 +33,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each group of near-duplicates."""
-    rows = numbered(docs, "doc_id")
-    return without_rows(rows, near_duplicate_classes(rows, ROW).where("not kept")).select(*docs.columns)
+    rows, row = numbered(docs, "doc_id")
+    return without_rows(rows, near_duplicate_classes(rows, row).where("not kept"), row).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
