@@ -76,6 +76,17 @@ class Slice:
         return np.concatenate(found)
 
 
+def packed_hashes(hashes: np.ndarray) -> bytes:
+    """Rising hashes as their differences, whose high bytes are alike and stand together."""
+    steps = np.diff(hashes, prepend=np.uint64(0)).astype("<u8")
+    return zlib.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpacked_hashes(data: bytes) -> np.ndarray:
+    steps = np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1).T
+    return np.cumsum(np.ascontiguousarray(steps).view("<u8").ravel(), dtype=np.uint64)
+
+
 def logs(x: np.ndarray) -> np.ndarray:
     return np.log2(x, out=np.full(len(x), -np.inf), where=x > 0)
 
@@ -121,14 +132,15 @@ def score_texts(documents: DataFrame, train: Column, key: str = "doc_id", text:
                 counts, hashes = own.counts()[own.order].astype("<u4"), own.hashes[own.order]
                 part, starts = np.unique(own.part[own.order], return_index=True)
                 ends = np.append(starts[1:], len(hashes))
-                asked = [(hashes[a:b].tobytes(), counts[a:b].tobytes()) for a, b in zip(starts, ends)]
+                asked = [(packed_hashes(hashes[a:b]), zlib.compress(counts[a:b].tobytes(), 1)) for a, b in zip(starts, ends)]
                 columns = [pa.array(part), pa.array(np.full(len(part), row["slice"])), *(pa.array(x, pa.binary()) for x in zip(*asked))]
                 yield pa.RecordBatch.from_arrays(columns, ["part", "slice", "hashes", "counts"])
 
     def answer(group: pa.Table) -> pa.Table:
-        hashes, counts = (group.column(c).to_pylist() for c in ("hashes", "counts"))
-        sizes = [len(x) // 8 for x in hashes]
-        different, place = np.unique(np.frombuffer(b"".join(hashes), "<u8"), return_inverse=True)
+        hashes = [unpacked_hashes(x) for x in group.column("hashes").to_pylist()]
+        counts = [zlib.decompress(x) for x in group.column("counts").to_pylist()]
+        sizes = list(map(len, hashes))
+        different, place = np.unique(np.concatenate(hashes), return_inverse=True)
         totals = np.bincount(place, weights=np.frombuffer(b"".join(counts), "<u4"), minlength=len(different)).astype("<i8")
         # Most words and pairs of a slice occur nowhere else: what the others add is mostly 0 and packs well.
         more = totals[place] - np.frombuffer(b"".join(counts), "<u4")
