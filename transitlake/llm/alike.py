@@ -89,29 +89,34 @@ def possible_pairs(texts: DataFrame, groups: DataFrame, shingles: Callable[[pa.A
             for at, part in in_slices(batch.column("text"), 1 << 20):
                 rest, found = batch.slice(at, len(part)), shingles(part)
                 bits = [sketch_of(x) for x in found.to_pylist()]
-                columns = [rest.column("id"), rest.column("component"), found, *map(pa.array, np.array(bits).T)]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "component", "shingles", *sketch])
-
-    kind = "id long, component long, shingles array<long>, " + ", ".join(f"{c} long" for c in sketch)
-    rows = stored(texts.join(groups, "id").select("id", "component", "text").mapInArrow(split, kind), "shingle-sets")
-    sketches = rows.select("id", *sketch)
-    rows = rows.select("id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    common = rows.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
-    shared = rows.join(common, "shingle").groupBy("id", "component", "n").agg(
-        F.array_sort(F.collect_list(F.struct("texts", "shingle"))).alias("shared")
-    )
+                # Half of each hash will do: shingles that coincide can only make texts look more alike.
+                short = pa.ListArray.from_arrays(found.offsets, pa.array(found.values.to_numpy().astype(np.int32)))
+                columns = [*(rest.column(c) for c in ("number", "id", "component")), short, *map(pa.array, np.array(bits).T)]
+                yield pa.RecordBatch.from_arrays(columns, ["number", "id", "component", "shingles", *sketch])
+
+    kind = "number long, id long, component long, shingles array<int>, " + ", ".join(f"{c} long" for c in sketch)
+    # Texts travel under short numbers here, for there is a row for each of their shingles.
+    rows = texts.join(groups, "id").select(F.monotonically_increasing_id().alias("number"), "id", "component", "text")
+    rows = stored(rows.mapInArrow(split, kind), "shingle-sets")
+    heads = rows.select("number", "id", "component", F.size("shingles").alias("n"))
+    parts = rows.select("number", F.explode("shingles").alias("shingle"))
+    common = parts.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    # The number of texts in the upper half puts rare shingles first.
+    ranked = F.shiftleft("texts", 32) + F.col("shingle").cast("long") + (1 << 31)
+    shared = parts.join(common, "shingle").select("number", ranked.alias("shingle")).repartition("number")
+    shared = shared.groupBy("number").agg(F.array_sort(F.collect_list("shingle")).alias("shared")).join(heads, "number")
     # Shingles of its own are the rarest of a text.
     own = F.col("n") - F.size("shared")
     rarest = F.col("n") - F.ceil(F.col("n") * SIMILARITY - 1e-9) + 1 - own
-    rare = shared.withColumn("own", own).where(rarest > 0).withColumn("rare", F.slice("shared", 1, rarest.cast("int")))
-    rare = rare.select("id", "component", "n", "own", F.explode("rare.shingle").alias("shingle"))
-    rare = stored(rare.join(sketches, "id"), "rare")
+    rare = shared.withColumn("own", own).withColumn("rare", F.slice("shared", 1, F.greatest(rarest, F.lit(0)).cast("int")))
+    rare = stored(rare.select("number", "id", "component", "n", "own", F.explode("rare").alias("shingle")), "rare")
     sizes = rare.groupBy("shingle", "component").agg(F.count("*").alias("size")).groupBy("shingle")
     sizes = sizes.agg(F.count("*").alias("components"), F.max(F.struct("size", "component"))["component"].alias("largest"))
     sizes = sizes.where("components > 1").select("shingle", "largest")
     # The largest group of a shingle isn't compared with itself.
-    some = rare.join(sizes, "shingle")
-    others = some.where("component != largest").select("shingle", *(F.col(c).alias(f"other_{c}") for c in rare.columns if c != "shingle"))
+    some = stored(rare.join(sizes, "shingle").join(rows.select("number", *sketch), "number").drop("number"), "rare-shared")
+    others = some.where("component != largest").drop("largest")
+    others = others.select("shingle", *(F.col(c).alias(f"other_{c}") for c in others.columns if c != "shingle"))
     common_part = F.least(F.col("n") - F.col("own"), F.col("other_n") - F.col("other_own"))
     close = (F.col("component") != F.col("other_component")) & ((F.col("own") + F.col("other_own")) * 4 <= common_part)
     differing = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in sketch)
