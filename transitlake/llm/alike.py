@@ -3,9 +3,9 @@
 Works on different texts: each has one 64-bit id, made from its content, however
 often it occurs.  Groups aren't compared pair by pair.  Every member is first
 compared with one other member of its key, another one in each round.  What is
-connected by then needs no more comparisons.  The last step looks at the members of keys that
-still hold different groups, and finds the alike pairs among them by their rarest shingles
-(see ``possible_pairs``).  So no alike pair that shares a key falls apart, and large groups
+connected by then needs no more comparisons, and small keys are done.  The last step looks at the
+members of larger keys that still hold different groups, and finds the alike pairs among them by
+their rarest shingles (see ``possible_pairs``).  So no alike pair that shares a key falls apart, and large groups
 stay cheap, whether their members are alike or not.
 """
 
@@ -149,23 +149,28 @@ def alike_groups(
                 same = alike(part.column("text").to_pylist(), part.column("other_text").to_pylist())
                 yield part.select(["a", "b"]).filter(pa.array(same))
 
+    # Keys with the same members take the same pivots. Only a few rows of a key leave each task here.
+    place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("id"), "id"))
+    pivots = stored(members.withColumn("place", place).where(F.col("place") <= PIVOT_ROUNDS), "pivots")
     links = tested = None
     for number in range(PIVOT_ROUNDS + 1):
-        now = members.withColumn("component", F.col("id"))
-        if links is not None:
-            now = members.join(connected_components(links), "id", "left")
-            now = now.withColumn("component", F.coalesce("component", "id"))
-        # First the same member for as many keys as possible, then another one for each key.
-        order = F.xxhash64("id", F.col("key") if number else F.lit(0), F.lit(number))
-        kinds = now.groupBy("key").agg(
-            F.min("component").alias("least"), F.max("component").alias("most"), F.min(F.struct(order, "id", "component")).alias("pivot")
-        )
-        kinds = kinds.where("least != most")
+        groups = None if links is None else stored(connected_components(links), "groups")
+
+        def grouped(rows: DataFrame) -> DataFrame:
+            """(key, id, component) by the links found so far."""
+            if groups is None:
+                return rows.select("key", "id", F.col("id").alias("component"))
+            return rows.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+
+        now = grouped(members)
         if number < PIVOT_ROUNDS:
-            pivots = kinds.select("key", F.col("pivot.id").alias("b"), F.col("pivot.component").alias("other"))
-            pairs = now.withColumnRenamed("id", "a").join(pivots, "key").where("component != other")
+            pivot = grouped(pivots.where(F.col("place") == number + 1))
+            pairs = now.withColumnRenamed("id", "a").join(pivot.toDF("key", "b", "other"), "key").where("component != other")
             pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         else:
+            # In a smaller key, every pair has had its turn.
+            kinds = now.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n"))
+            kinds = kinds.where(f"least != most and n > {PIVOT_ROUNDS + 1}")
             rest = stored(now.join(kinds.select("key"), "key", "left_semi").select("id", "component").distinct(), "rest")
             pairs = possible_pairs(contents, rest, shingles)
         if tested is not None:
