@@ -36,6 +36,25 @@ CONTEXTS = 24
 GRID = 160
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers in compressed form, their high bytes together, which are mostly alike."""
+    return zlib.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
+
+
+def unpacked(data: bytes, kind: str) -> np.ndarray:
+    found = np.frombuffer(zlib.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(found.T).view(kind).ravel()
+
+
+def packed_hashes(hashes: np.ndarray) -> bytes:
+    """Rising hashes as their differences."""
+    return packed(np.diff(hashes, prepend=np.uint64(0)).astype("<u8"))
+
+
+def unpacked_hashes(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data, "<u8"), dtype=np.uint64)
+
+
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The tokens of consecutive texts as numbers of the slice's own words."""
     number = TaskContext.get().partitionId() << 32
@@ -47,7 +66,7 @@ def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = (batch.column(c).slice(at, len(part)) for c in ("key", "train"))
             lists = [pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), x) for x in own]
             sizes = (np.diff(found.offsets) + 1).astype("<i8")
-            data = [pa.array([x.tobytes()]) for x in (sizes, tokens.astype("<u4"), vocabulary.astype("<u8"))]
+            data = [pa.array([x]) for x in (sizes.tobytes(), packed(tokens.astype("<u4")), packed_hashes(vocabulary))]
             names = ["slice", "keys", "trains", "sizes", "tokens", "vocabulary"]
             yield pa.RecordBatch.from_arrays([pa.array([number]), *lists, *data], names)
             number += 1
@@ -57,8 +76,8 @@ class Slice:
     """One stored slice: its tokens, different pairs, and the order in which counts are asked for."""
 
     def __init__(self, row: dict, parts: int):
-        self.sizes, self.tokens = np.frombuffer(row["sizes"], "<i8"), np.frombuffer(row["tokens"], "<u4").astype(np.int64)
-        vocabulary = np.frombuffer(row["vocabulary"], "<u8")
+        self.sizes, self.tokens = np.frombuffer(row["sizes"], "<i8"), unpacked(row["tokens"], "<u4").astype(np.int64)
+        vocabulary = unpacked_hashes(row["vocabulary"])
         self.words = len(vocabulary)
         self.before = np.concatenate([[np.searchsorted(vocabulary, END)], self.tokens[:-1]])
         pairs = mix(vocabulary[self.before] * np.uint64(BASE) + vocabulary[self.tokens])
@@ -76,17 +95,6 @@ class Slice:
         return np.concatenate(found)
 
 
-def packed_hashes(hashes: np.ndarray) -> bytes:
-    """Rising hashes as their differences, whose high bytes are alike and stand together."""
-    steps = np.diff(hashes, prepend=np.uint64(0)).astype("<u8")
-    return zlib.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def unpacked_hashes(data: bytes) -> np.ndarray:
-    steps = np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1).T
-    return np.cumsum(np.ascontiguousarray(steps).view("<u8").ravel(), dtype=np.uint64)
-
-
 def logs(x: np.ndarray) -> np.ndarray:
     return np.log2(x, out=np.full(len(x), -np.inf), where=x > 0)
 
