@@ -1,5 +1,7 @@
 """Text corpus operators on small tables that each test makes up, odd rows included."""
 
+import collections
+import math
 import os
 import random
 import zlib
@@ -111,6 +113,20 @@ def test_language_model_prefers_seen_pairs(spark):
     assert (scores[22].n_tokens, scores[22].train_tokens) == (1, 100)
 
 
+def test_model_counts_equal_plain_ones(spark):
+    texts = ["a b A", None, "", "a c\td", "d a  b e", "B"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tokens = [(t or "").lower().split() + [None] for t in texts]
+    counts = collections.Counter(t for row in tokens[:4] for t in row)
+    total = sum(counts.values())
+    found = {r.doc_id: r for r in language_model.score_texts(documents, F.col("doc_id") < 4).collect()}
+    assert len(found) == len(texts)
+    for i, row in enumerate(tokens):
+        base = sum(math.log10((counts[t] + 0.5) / (total + 0.5 * (len(counts) + 1))) for t in row)
+        assert (found[i].n_tokens, found[i].n_known, found[i].train_tokens) == (len(row), sum(t in counts for t in row), total)
+        assert found[i].base_score == pytest.approx(base)
+
+
 def test_benchmark_items_are_found_with_edits(spark):
     item = prose(5, 30)
     edited = item.split()
