@@ -15,6 +15,7 @@ import corpus_pipeline
 from transitlake.llm import decontamination, language_model, line_dedup, near_duplicates, packing, token_counts
 from transitlake.llm import toxicity, url_filters, vector_search, warc
 from transitlake.llm.encoding import Encoder
+from transitlake.llm.tables import MARK_BITS, mark_words, marked, marks
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -208,3 +209,12 @@ def test_rows_with_null_or_repeated_ids_are_judged_alone(spark):
         items = spark.createDataFrame([(1, item)], "item_id long, text string")
         clean = decontamination.without_benchmark(rows, items)
         assert sorted(r.text for r in clean.collect()) == sorted(texts[:3])
+
+
+def test_marks_of_a_long_table_reach_the_driver_in_few_rows(spark):
+    hashes = spark.range(300_000).select(F.xxhash64("id").alias("hash"))
+    assert mark_words(hashes).count() <= 1 << (MARK_BITS - 6)
+    found, values = marks(hashes), np.array([r[0] for r in hashes.limit(5_000).collect()])
+    assert marked(found, values).all()
+    places = {(v & (2**64 - 1)) >> (64 - MARK_BITS) for v, in hashes.collect()}
+    assert set(np.flatnonzero(found).tolist()) == places
