@@ -99,3 +99,19 @@ def test_possible_pairs_hold_all_alike_ones(spark):
     sets = [{t[i : i + 7] for i in range(max(1, len(t) - 6))} for t in lines]
     wanted = {(a, b) for a in range(len(lines)) for b in range(a + 1, len(lines)) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
     assert wanted <= found and len(wanted) > 40
+
+
+def test_possible_pairs_leave_out_texts_that_are_almost_alike(spark):
+    """Copies with different letters replaced, have few pairs to compare if nearly all stay below the wanted likeness."""
+    lines = []
+    for i in range(60):
+        letters = list(prose(5, 110))
+        for at in random.Random(i).sample(range(len(letters)), 8):
+            letters[at] = "#"
+        lines.append("".join(letters))
+    rows = spark.createDataFrame(list(enumerate(lines)), "id long, text string")
+    found = alike.possible_pairs(rows, rows.select("id", F.col("id").alias("component")), line_dedup.different_shingles).collect()
+    sets = [{t[i : i + 7] for i in range(len(t) - 6)} for t in lines]
+    likeness = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a in range(60) for b in range(a + 1, 60)}
+    assert {pair for pair, share in likeness.items() if share >= 0.8} <= {(r.a, r.b) for r in found}
+    assert len(likeness) == 1770 and len(found) < 300
