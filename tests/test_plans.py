@@ -1,11 +1,12 @@
 """Plan properties: no Python in the reports, date filters reach the scan, no unbounded broadcast."""
 
 import datetime as dt
+import re
 
 import pytest
 
 from oracle import data_dir
-from transitlake.plans import reports, views
+from transitlake.plans import reports, service_reports, views
 
 
 def plan_text(df):
@@ -55,3 +56,14 @@ def test_views_start_no_job_and_pass_on_date_filters(spark):
     text = found._jdf.queryExecution().sparkPlan().toString()
     scans = [s for s in text.split("FileScan")[1:] if "struct<trip_id:string,stop_id:string" in s.split("\n")[0]]
     assert scans and all("EqualTo(feed_date,2026-03-16)" in s for s in scans)
+
+
+def shuffle_keys(df):
+    """The columns that each shuffle by hash deals rows by."""
+    found = re.findall(r"hashpartitioning\((.*?), \d+\)", plan_text(df))
+    return [set(re.findall(r"(\w+)#", keys)) for keys in found]
+
+
+def test_fleets_send_no_row_for_each_second_of_each_day(spark):
+    keys = shuffle_keys(service_reports.vehicles_needed(spark, data_dir("sf0.001")))
+    assert keys and not any({"day", "second"} <= k for k in keys)
