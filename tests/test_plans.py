@@ -67,3 +67,8 @@ def shuffle_keys(df):
 def test_fleets_send_no_row_for_each_second_of_each_day(spark):
     keys = shuffle_keys(service_reports.vehicles_needed(spark, data_dir("sf0.001")))
     assert keys and not any({"day", "second"} <= k for k in keys)
+
+
+def test_calls_of_a_trip_are_compared_in_one_place(spark):
+    keys = shuffle_keys(service_reports.timetable_changes(spark, data_dir("sf0.001")))
+    assert any("trip_id" in k for k in keys) and not any({"trip_id", "stop_id"} <= k for k in keys)

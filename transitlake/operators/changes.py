@@ -8,23 +8,28 @@ from pyspark.sql import functions as F
 from transitlake.schemas import LOAD_DATE as D
 
 CALL = ("stop_sequence", "stop_id", "arrival_time", "departure_time")
+#: Tasks that share the calls without a trip id.
+BLANK_SHARES = 64
 
 
 def call_digests(stop_times: DataFrame) -> DataFrame:
     """(ingest_date, trip_id, calls): a digest of each trip's distinct calls, whatever their order.
 
-    Hashes of the calls are combined by exclusive or, so tasks combine their own share of a
-    trip first.  With two 64-bit hashes and the number of calls, different calls practically never agree.
+    The calls of a trip travel to one task once, and only their digest goes on from there; those without a
+    trip id, which may be many, are dealt over several tasks.  Hashes of the calls are combined by exclusive or.  With two
+    64-bit hashes and the number of calls, different calls practically never agree.
     """
     # Hashes pass over NULLs, so which values are NULL is hashed too.
     values = [*CALL, *(F.col(c).isNull() for c in CALL)]
-    calls = stop_times.select(D, "trip_id", *CALL).distinct()
-    digest = F.struct(
+    share = F.when(F.col("trip_id") == "", F.pmod(F.xxhash64(*CALL), F.lit(BLANK_SHARES))).otherwise(0)
+    calls = stop_times.select(D, "trip_id", share.alias("share"), *CALL).repartition(D, "trip_id", "share").distinct()
+    shares = calls.groupBy(D, "trip_id", "share").agg(
         F.count("*").alias("calls"),
         F.bit_xor(F.xxhash64(*values)).alias("one"),
         F.bit_xor(F.xxhash64(F.lit("calls"), *values)).alias("other"),
     )
-    return calls.groupBy(D, "trip_id").agg(digest.alias("calls"))
+    digest = F.struct(F.sum("calls").alias("calls"), F.bit_xor("one").alias("one"), F.bit_xor("other").alias("other"))
+    return shares.groupBy(D, "trip_id").agg(digest.alias("calls"))
 
 
 def timetable_changes(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
