@@ -1,6 +1,7 @@
 """Text corpus operators on small tables that each test makes up, odd rows included."""
 
 import collections
+import glob
 import math
 import os
 import random
@@ -15,7 +16,7 @@ import corpus_pipeline
 from transitlake.llm import decontamination, language_model, line_dedup, near_duplicates, packing, token_counts
 from transitlake.llm import toxicity, url_filters, vector_search, warc
 from transitlake.llm.encoding import Encoder
-from transitlake.llm.tables import MARK_BITS, mark_words, marked, marks
+from transitlake.llm.tables import MARK_BITS, SHUFFLE_CLEANUP, mark_words, marked, marks, stored
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -218,3 +219,19 @@ def test_marks_of_a_long_table_reach_the_driver_in_few_rows(spark):
     assert marked(found, values).all()
     places = {(v & (2**64 - 1)) >> (64 - MARK_BITS) for v, in hashes.collect()}
     assert set(np.flatnonzero(found).tolist()) == places
+
+
+def test_stored_steps_leave_no_shuffle_files(spark):
+    folder = os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir", "/tmp")
+
+    def shuffled():
+        return set(glob.glob(f"{folder}/**/blockmgr-*/*/shuffle_*", recursive=True))
+
+    counts = spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count()
+    before, setting = shuffled(), spark.conf.get(SHUFFLE_CLEANUP)
+    counts.collect()
+    plain = shuffled()
+    assert plain - before
+    rows = stored(counts, "counts")
+    assert not shuffled() - plain and spark.conf.get(SHUFFLE_CLEANUP) == setting
+    assert len(rows.collect()) == 10
