@@ -202,3 +202,24 @@ def test_reports_of_empty_tables_are_empty(spark):
     assert service.stop_headways(empty["routes"], empty["trips"], empty["calendar"], empty["stop_times"]).isEmpty()
     assert changes.timetable_changes(empty["trips"], empty["stop_times"]).isEmpty()
     assert reach.earliest_arrivals(empty["trips"], empty["calendar"], empty["stop_times"], empty["transfers"], "A", 0).isEmpty()
+
+
+def test_rounds_leave_stored_calls_where_they_are(spark):
+    calls = spark.sql(
+        "SELECT DATE '2026-03-02' AS ingest_date, 'T' AS trip_id, * FROM VALUES ('A', 1, NULL, 10), ('B', 2, 20, 21), ('C', 3, 30, NULL)"
+        " AS c(stop_id, stop_sequence, arrives, departs)"
+    )
+    reached = spark.createDataFrame([(dt.date(2026, 3, 2), "B", 5)], "ingest_date date, stop_id string, arrival long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    tables = reach.dealt_calls(calls)
+    try:
+        rides = reach.rides_from(reached, *(spark.table(t) for t in tables))
+        plan = rides._jdf.queryExecution().executedPlan().toString()
+        assert [(r.stop_id, r.arrival) for r in rides.collect()] == [("C", 30)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        for t in tables:
+            spark.sql(f"DROP TABLE {t}")
+    # Only the reached stops and the boarded trips move.
+    assert plan.count("Bucketed: true") == 2 and plan.count("Exchange") == 2
